@@ -21,8 +21,6 @@ from __future__ import annotations
 
 import hashlib
 import hmac
-import logging
-import math
 from collections.abc import Callable
 
 import pandas as pd
@@ -33,7 +31,6 @@ from pyspark.sql import types as T
 Tokenizer = Callable[[Column], Column]
 
 _BLOCK = 64
-_log = logging.getLogger(__name__)
 
 
 def _check(key: bytes, width: int, modulus: int | None) -> None:
@@ -86,11 +83,22 @@ def _native(key: bytes, width: int, modulus: int | None) -> Tokenizer:
 def _arrow(key: bytes, width: int, modulus: int | None) -> Tokenizer:
     secret = bytes(key)
 
+    # The closure refers only to the standard library and pandas, so Python
+    # workers need nothing of this package to run it.
     def tokens(values: pd.Series) -> pd.Series:
-        return pd.Series(
-            [token_value(secret, v, width=width, modulus=modulus) for v in values],
-            dtype=object,
-        )
+        import hmac as _hmac
+
+        out = []
+        for v in values:
+            if v is None:
+                out.append(None)
+                continue
+            digest = _hmac.digest(secret, v.encode("utf-8"), "sha256").hex()
+            if modulus is None:
+                out.append(digest[:width])
+            else:
+                out.append(str(int(digest[:15], 16) % modulus).zfill(width))
+        return pd.Series(out, dtype=object)
 
     udf = F.pandas_udf(tokens, T.StringType())
     return lambda col: udf(col)
@@ -108,10 +116,6 @@ def hmac_tokenizer(
     return (_native if native else _arrow)(bytes(key), width, modulus)
 
 
-def _missing(value) -> bool:
-    return value is None or (isinstance(value, float) and math.isnan(value))
-
-
 def tolerant_tokenizer(generator: Callable[[str], str | None]) -> Tokenizer:
     """Apply a per-value generator; a failure gives NULL for that row and the job goes on.
 
@@ -124,10 +128,12 @@ def tolerant_tokenizer(generator: Callable[[str], str | None]) -> Tokenizer:
         raise TypeError("the token generator must be callable")
 
     def apply(values: pd.Series) -> pd.Series:
+        import logging as _logging
+
         out = []
         failed = 0
         for v in values:
-            if _missing(v):
+            if v is None or (isinstance(v, float) and v != v):
                 out.append(None)
                 continue
             try:
@@ -137,7 +143,9 @@ def tolerant_tokenizer(generator: Callable[[str], str | None]) -> Tokenizer:
                 failed += 1
             out.append(None if token is None else str(token))
         if failed:
-            _log.warning("token generator failed on %d of %d values", failed, len(out))
+            _logging.getLogger(__name__).warning(
+                "token generator failed on %d of %d values", failed, len(out)
+            )
         return pd.Series(out, dtype=object)
 
     udf = F.pandas_udf(apply, T.StringType()).asNondeterministic()
