@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from idrelease.functions.tokens import hmac_tokenizer
+from idrelease.jobs import first_step
 from idrelease.jobs.common import CLAIMS, CLAIMS_TABLES, claims_run, prior_release, timed_records
 from idrelease.operators import compare, graph, profile, timeline
 from idrelease.plans.release import release_list
@@ -29,6 +30,19 @@ WITH records AS (
 )
 """
 
+TIN_FORMAT_PROFILE_SQL = first_step.RECORDS_SQL + """
+SELECT format_class, COUNT(*) AS records, COUNT(DISTINCT tin) AS distinct_tins
+FROM (SELECT tin, CASE WHEN tin = '000000000' THEN 'sentinel'
+                       WHEN regexp_full_match(tin, '[0-9]{9}') THEN 'nine_digits'
+                       WHEN tin = '' THEN 'empty' ELSE 'other' END AS format_class
+      FROM records) GROUP BY format_class
+"""
+
+CATALOG_FROM_FILES_SQL = """
+SELECT table_catalog, table_schema, table_name, column_name, ordinal_position, data_type, is_nullable
+FROM column_catalog WHERE table_catalog = 'medwh' AND table_schema = 'claims_cy2025'
+"""
+
 RELEASE_AS_OF_CUTOFF_SQL = TIMED_RECORDS_SQL + """
 SELECT tin, COUNT(DISTINCT bene_id) AS cnt_bene_id, COUNT(DISTINCT clm_id) AS cnt_clm_id
 FROM records WHERE clm_rcvd_ts <= TIMESTAMPTZ '2025-12-31 23:59:59.999999+00'

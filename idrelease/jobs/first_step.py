@@ -71,6 +71,10 @@ DROP_NULL_IDS_SQL = (
 
 DISTINCT_COUNTS_SQL = RECORDS_SQL + "SELECT tin, cnt_bene_id, cnt_clm_id FROM summary"
 
+RELEASED_COUNTS_SQL = RECORDS_SQL + (
+    "SELECT tin, cnt_bene_id, cnt_clm_id FROM summary WHERE cnt_bene_id > 10 AND tin <> '000000000'"
+)
+
 SUPPRESS_SMALL_CELLS_SQL = (
     RECORDS_SQL + "SELECT tin, cnt_bene_id, cnt_clm_id FROM summary WHERE cnt_bene_id > 10"
 )
@@ -153,18 +157,7 @@ SELECT row_number() OVER (ORDER BY cnt_bene_id DESC, tin) AS position,
 FROM summary WHERE cnt_bene_id > 10 AND tin <> '000000000'
 """
 
-TIN_FORMAT_PROFILE_SQL = RECORDS_SQL + """
-SELECT format_class, COUNT(*) AS records, COUNT(DISTINCT tin) AS distinct_tins
-FROM (SELECT tin, CASE WHEN tin = '000000000' THEN 'sentinel'
-                       WHEN regexp_full_match(tin, '[0-9]{9}') THEN 'nine_digits'
-                       WHEN tin = '' THEN 'empty' ELSE 'other' END AS format_class
-      FROM records) GROUP BY format_class
-"""
 
-CATALOG_FROM_FILES_SQL = """
-SELECT table_catalog, table_schema, table_name, column_name, ordinal_position, data_type, is_nullable
-FROM column_catalog WHERE table_catalog = 'medwh' AND table_schema = 'claims_cy2025'
-"""
 
 
 def discover_columns(spark: SparkSession, root: str) -> DataFrame:
