@@ -45,6 +45,4 @@ def mid_root() -> str:
 
 @pytest.fixture(scope="session")
 def odd_root() -> str:
-    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) \
-        else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return data_dir("odd")
