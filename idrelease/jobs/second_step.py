@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from idrelease.functions import tokens as tok
 from idrelease.jobs.common import CLAIMS, RELEASE_COLUMNS, claims_run, prior_release, prior_table
-from idrelease.operators import reports
+from idrelease.operators import carry, reports
 from idrelease.plans.release import build_release, public_release, pseudonymize_release
 from idrelease.session import checkpoint_dir
 from idrelease.sources import tables
@@ -37,6 +37,20 @@ FROM prior_vtin_list
 
 OVERWRITE_SCHEMA_SQL = "SELECT tin, vtin, cnt_bene_id, cnt_clm_id FROM prior_vtin_list"
 
+# Stored tokens of the earlier release carried per identifier, without a generator.
+CARRIED_TOKENS_SQL = """
+WITH per_tin AS (
+  SELECT tin, COUNT(DISTINCT CASE WHEN trim(vtin) <> '' THEN vtin END) AS n_stored,
+         MIN(CASE WHEN trim(vtin) <> '' THEN vtin END) AS first_stored
+  FROM prior_vtin_list WHERE tin IS NOT NULL GROUP BY tin
+)
+SELECT tin, CASE WHEN n_stored = 1 THEN first_stored END AS vtin,
+       CASE WHEN n_stored = 1 THEN 'stored' WHEN n_stored > 1 THEN 'conflict' ELSE 'missing' END
+         AS token_source,
+       CAST(NULL AS BOOLEAN) AS generator_agrees
+FROM per_tin
+"""
+
 
 def load_release_list(spark: SparkSession, root: str) -> DataFrame:
     """The four release columns of the stored list, ordered by identifier."""
@@ -60,6 +74,18 @@ def overwrite_schema(spark: SparkSession, root: str) -> DataFrame:
     return tables.replace_table(prior_release(spark, root), target)
 
 
+def legacy_generator_tokens(
+    spark: SparkSession, root: str, *, generator: Generator | None = None
+) -> DataFrame:
+    """The token the earlier release gave each identifier of its stored list.
+
+    Stored tokens are reused as they are, so old and new releases share
+    them; with the earlier release's own ``generator``, identifiers without a
+    stored token get one and every stored token is checked against it.
+    """
+    return carry.carried_tokens(prior_release(spark, root), generator=generator)
+
+
 def _distinct_tins(spark: SparkSession, root: str) -> DataFrame:
     return claims_run(spark, root).records().select(CLAIMS.id_alias).distinct()
 
