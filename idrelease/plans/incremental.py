@@ -2,10 +2,12 @@
 
 Distinct counts cannot be merged from counts alone, so the refresh keeps the
 distinct (identifier, kind, value) triples already seen in a pair table,
-bucketed by identifier.  A batch is reduced to its own distinct triples; an
-anti-join against the stored pairs (only the batch side is shuffled, the
-bucketed side stays in place) leaves the triples that are new; their counts
-per identifier are the increments.  Only identifiers that changed are
+bucketed by the whole triple.  A batch is reduced to its own distinct
+triples; an anti-join on the triple against the stored pairs (only the batch
+side is shuffled, the bucketed side stays in place) leaves the triples that
+are new; their counts per identifier are the increments.  Bucketing by the
+triple rather than the identifier alone keeps an identifier that holds a
+large share of all pairs spread over every bucket.  Only identifiers that changed are
 recounted, and the summary is rewritten from the old summary plus the
 increments.
 
@@ -105,7 +107,8 @@ class IncrementalRelease:
         ensure_database(self.spark, self.spec.output_database)
         writer = df.write.mode("append").format("parquet")
         if bucketed:
-            writer = writer.bucketBy(self.buckets, self.spec.id_alias).sortBy(self.spec.id_alias)
+            key = (self.spec.id_alias, "kind", "value")
+            writer = writer.bucketBy(self.buckets, *key).sortBy(*key)
         if not table_exists(self.spark, name):
             db, table = name.split(".", 1)
             writer = writer.option("path", f"{self.root}/{db}/{table}")
