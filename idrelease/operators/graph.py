@@ -100,32 +100,49 @@ def tin_npi_clusters(
 ) -> DataFrame:
     """Identifiers grouped into organisations linked by shared clinician numbers.
 
-    Nodes are the identifier text prefixed with '0' and the clinician number
-    prefixed with '1', so every component's smallest node is its smallest
-    identifier in code-point order.
+    ``cluster_id`` is the smallest identifier of the cluster in code-point
+    order; ``cluster_tins`` and ``cluster_npis`` count its identifiers and its
+    clinician numbers.
+
+    A clinician number that bills under a single identifier cannot link two,
+    and most do.  So the bipartite graph is first contracted: each clinician
+    number joins every identifier it bills under to the smallest of them.
+    Components of that identifier-only graph are the identifier sides of the
+    bipartite components, and it has one edge per extra identifier of a
+    clinician rather than one per (clinician, identifier) pair, so the rounds
+    run over far fewer edges.
     """
+    spark = lines.sparkSession
+    checkpoint_dir(spark)
     tin, npi = F.col(tin_column), F.col(npi_column)
     keep = tin.isNotNull() & npi.isNotNull()
     if sentinels:
         keep = keep & ~tin.isin(list(sentinels))
-    edges = (
+    pairs = (
         lines.where(keep)
-        .select(F.concat(F.lit("0"), tin).alias("src"), F.concat(F.lit("1"), npi).alias("dst"))
+        .select(tin.alias("tin"), npi.alias("npi"))
         .distinct()
+        .checkpoint(eager=True)
+    )
+    anchors = pairs.groupBy("npi").agg(F.min("tin").alias("anchor"))
+    links = (
+        pairs.join(anchors, "npi")
+        .where(F.col("tin") != F.col("anchor"))
+        .select(F.col("tin").alias("src"), F.col("anchor").alias("dst"))
+    )
+    labels = connected_components(links)
+    tins = pairs.select("tin").distinct()
+    clusters = tins.join(labels, tins["tin"] == labels["node"], "left").select(
+        "tin", F.coalesce(F.col("component"), F.col("tin")).alias("cluster_id")
     )
-    labels = connected_components(edges)
-    is_tin = F.col("node").startswith("0")
-    sizes = labels.groupBy("component").agg(
-        F.count_if(is_tin).alias("cluster_tins"),
-        F.count_if(~is_tin).alias("cluster_npis"),
+    tin_counts = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_tins"))
+    npi_counts = (
+        pairs.join(clusters, "tin")
+        .groupBy("cluster_id")
+        .agg(F.count_distinct("npi").alias("cluster_npis"))
     )
     return (
-        labels.where(is_tin)
-        .join(sizes, "component")
-        .select(
-            F.substring(F.col("node"), 2, 1 << 30).alias("tin"),
-            F.substring(F.col("component"), 2, 1 << 30).alias("cluster_id"),
-            "cluster_tins",
-            "cluster_npis",
-        )
+        clusters.join(tin_counts, "cluster_id")
+        .join(npi_counts, "cluster_id")
+        .select("tin", "cluster_id", "cluster_tins", "cluster_npis")
     )
