@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from idrelease.functions import tokens as tok
 from idrelease.jobs.common import CLAIMS, RELEASE_COLUMNS, claims_run, prior_release, prior_table
 from idrelease.operators import carry, reports
-from idrelease.plans.release import build_release, public_release, pseudonymize_release
+from idrelease.plans.release import (
+    build_release,
+    public_release,
+    pseudonymize_release,
+    release_list,
+)
 from idrelease.session import checkpoint_dir
 from idrelease.sources import tables
 
@@ -86,6 +91,18 @@ def legacy_generator_tokens(
     return carry.carried_tokens(prior_release(spark, root), generator=generator)
 
 
+def token_carry_consistency(spark: SparkSession, root: str, *, key: bytes) -> DataFrame:
+    """This cycle's keyed tokens beside the tokens the earlier release stored, per identifier.
+
+    Run before storing a release: any ``changed`` row means the key or the
+    generator differs from the earlier cycle's, and the two releases would no
+    longer join on the token.
+    """
+    current = release_list(claims_run(spark, root).summary(), CLAIMS)
+    tokens = tok.fill_token(current, tok.hmac_tokenizer(key, width=CLAIMS.token_width))
+    return carry.token_consistency(tokens, prior_release(spark, root))
+
+
 def _distinct_tins(spark: SparkSession, root: str) -> DataFrame:
     return claims_run(spark, root).records().select(CLAIMS.id_alias).distinct()
 

@@ -107,3 +107,39 @@ def carry_summary(carried: DataFrame) -> DataFrame:
         F.count(F.when(F.col("generator_agrees"), 1)).alias("n_agree"),
         F.count(F.when(~F.col("generator_agrees"), 1)).alias("n_disagree"),
     )
+
+
+def token_consistency(
+    current: DataFrame,
+    prior: DataFrame,
+    *,
+    id_column: str = "tin",
+    token_column: str = "vtin",
+) -> DataFrame:
+    """Per identifier of either release, whether its token stayed the same.
+
+    ``current`` holds one row per identifier with this cycle's token;
+    ``prior`` is an earlier stored list, reduced by :func:`carried_tokens`.
+    ``status`` is ``same`` or ``changed`` when both cycles have a token,
+    ``unverifiable`` when the identifier is in both but one side lacks a
+    token (or the earlier one is in conflict), and ``new`` or ``dropped``
+    when it is in one cycle only.  Both sides hold one row per identifier, so
+    the full outer join on it is even.
+    """
+    old = carried_tokens(prior, id_column=id_column, token_column=token_column).select(
+        id_column, F.col(token_column).alias("prior_vtin"), F.lit(True).alias("_in_prior")
+    )
+    cur = current.select(
+        id_column, F.col(token_column).alias("current_vtin"), F.lit(True).alias("_in_current")
+    )
+    joined = cur.join(old, id_column, "full_outer")
+    both = F.col("_in_current").isNotNull() & F.col("_in_prior").isNotNull()
+    tokens = F.col("current_vtin").isNotNull() & F.col("prior_vtin").isNotNull()
+    status = (
+        F.when(both & tokens & (F.col("current_vtin") == F.col("prior_vtin")), F.lit("same"))
+        .when(both & tokens, F.lit("changed"))
+        .when(both, F.lit("unverifiable"))
+        .when(F.col("_in_current").isNotNull(), F.lit("new"))
+        .otherwise(F.lit("dropped"))
+    )
+    return joined.select(id_column, status.alias("status"), "prior_vtin", "current_vtin")

@@ -8,7 +8,7 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from idrelease.operators.carry import carried_tokens, carry_summary
+from idrelease.operators.carry import carried_tokens, carry_summary, token_consistency
 
 # The generators below travel to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -96,3 +96,32 @@ def test_one_row_per_identifier_over_tables(spark, small_root):
     df = second_step.legacy_generator_tokens(spark, small_root)
     assert df.count() == df.select("tin").distinct().count()
     assert df.columns == ["tin", "vtin", "token_source", "generator_agrees"]
+
+
+def test_consistency_covers_every_status(spark, prior):
+    g = earlier_generator
+    current = spark.createDataFrame(
+        [
+            ("111111111", g("111111111")),  # same token as stored
+            ("222222222", "0" * 20),  # token changed
+            ("333333333", g("333333333")),  # stored token lost
+            ("555555555", g("555555555")),  # stored tokens in conflict
+            ("666666666", None),  # this cycle's token failed
+            ("888888888", g("888888888")),  # new this cycle
+        ],
+        "tin string, vtin string",
+    )
+    got = {
+        r["tin"]: (r["status"], r["prior_vtin"], r["current_vtin"])
+        for r in token_consistency(current, prior).collect()
+    }
+    assert got == {
+        "111111111": ("same", g("111111111"), g("111111111")),
+        "222222222": ("changed", g("222222222"), "0" * 20),
+        "333333333": ("unverifiable", None, g("333333333")),
+        "444444444": ("dropped", None, None),
+        "555555555": ("unverifiable", None, g("555555555")),
+        "666666666": ("unverifiable", "00000000000000000000", None),
+        "777777777": ("dropped", None, None),
+        "888888888": ("new", None, g("888888888")),
+    }
