@@ -26,6 +26,7 @@ safe to repeat after a failure at any point:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -35,7 +36,13 @@ from pyspark.sql import functions as F
 
 from idrelease.plans.release import release_list
 from idrelease.plans.spec import ReleaseSpec
-from idrelease.sources.tables import ensure_database, quote_name, replace_table, table_exists
+from idrelease.sources.tables import (
+    ensure_database,
+    quote_name,
+    replace_table,
+    table_exists,
+    table_location,
+)
 from idrelease.session import storage_root
 
 _KIND_PERSON, _KIND_CLAIM, _KIND_RECORD = "b", "c", "t"
@@ -178,6 +185,44 @@ class IncrementalRelease:
         self._append(log, self.batches_table)
         return MergeOutcome(batch_id, False, added, touched)
 
+    def compact(self) -> str:
+        """Rewrite the pair state as one file per bucket and point its table there.
+
+        Every merge appends a few small files to each bucket, so after many
+        merges a scan of the state pays for its file count.  Compacting from
+        time to time keeps it proportional to the rows.  The rows are written
+        to a new folder beside the old one before the table is repointed, so
+        a failure leaves the table as it was; earlier folders stay in place.
+        Returns the new folder.
+        """
+        spark = self.spark
+        key = (self.spec.id_alias, "kind", "value")
+        db, table = self.pairs_table.split(".", 1)
+        run = uuid.uuid4().hex[:12]
+        path = f"{self.root}/{db}/{table}_compacted/{run}"
+        staging = f"{db}.{table}_compact_{run}"
+        # The files are read without the table's bucket metadata: on the
+        # bucketed table the planner would drop the repartition as already
+        # satisfied, and each task would then write to every bucket.
+        source = table_location(spark, self.pairs_table)
+        if source is None:
+            raise ValueError(f"{self.pairs_table} is not an external table")
+        (
+            spark.read.schema(spark.table(quote_name(self.pairs_table)).schema)
+            .parquet(source)
+            .repartition(self.buckets, *[F.col(c) for c in key])
+            .write.format("parquet")
+            .bucketBy(self.buckets, *key)
+            .sortBy(*key)
+            .option("path", path)
+            .saveAsTable(staging)
+        )
+        spark.sql(f"ALTER TABLE {quote_name(self.pairs_table)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(self.pairs_table)
+        # The staging entry names an external folder; dropping it keeps the files.
+        spark.sql(f"DROP TABLE {quote_name(staging)}")
+        return path
+
     def summary(self) -> DataFrame:
         return self.spark.table(quote_name(self.summary_table)).drop("last_batch")
 

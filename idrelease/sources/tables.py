@@ -99,7 +99,7 @@ def register_parquet_table(spark: SparkSession, name: str, path: str) -> DataFra
     if database:
         ensure_database(spark, database)
     if table_exists(spark, name):
-        current = _location(spark, name)
+        current = table_location(spark, name)
         if current is not None and current.rstrip("/") != path.rstrip("/"):
             spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)
@@ -108,7 +108,8 @@ def register_parquet_table(spark: SparkSession, name: str, path: str) -> DataFra
     return spark.table(quote_name(name))
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Folder of an external table; None for a managed or missing table."""
     try:
         rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()
     except AnalysisException:

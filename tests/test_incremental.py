@@ -48,3 +48,25 @@ def test_retry_after_partial_merge(spark, small_root):
     state.merge(rest, 1)
     assert rows_of(state.summary()) == sql_rows(small_root, DISTINCT_COUNTS_SQL)
     assert rows_of(state.release()) == sql_rows(small_root, RELEASE_LIST_SQL)
+
+
+def test_compaction_keeps_rows_and_later_merges_exact(spark, small_root):
+    spec = replace(CLAIMS, output_database="incremental_compact")
+    records = timed_records(spark, small_root)
+    ts = F.col("clm_rcvd_ts")
+    state = IncrementalRelease(spark, spec, prefix="t3", buckets=4)
+    state.initialize(records.where(ts <= F.lit(CUT)))
+    state.merge(records.where((ts > F.lit(CUT)) & (ts <= F.lit(LATER))), 1)
+    pairs = spark.table(state.pairs_table)
+    before = rows_of(pairs)
+    files_before = len(pairs.inputFiles())
+    state.compact()
+    compacted = spark.table(state.pairs_table)
+    assert rows_of(compacted) == before
+    assert len(compacted.inputFiles()) <= 4 < files_before
+    # The compacted state keeps its bucketing, and merging goes on exactly.
+    state.merge(records.where(ts > F.lit(LATER)), 2)
+    assert rows_of(state.summary()) == sql_rows(small_root, DISTINCT_COUNTS_SQL)
+    assert rows_of(state.release()) == sql_rows(small_root, RELEASE_LIST_SQL)
+    desc = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {state.pairs_table}").collect()}
+    assert desc.get("Num Buckets") == "4"
