@@ -283,9 +283,14 @@ def source_record_counts(spark: SparkSession, root: str) -> DataFrame:
 def per_table_tin_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per identifier and source: counts within the source beside the cross-source totals."""
     run = claims_run(spark, root)
+    short = {"bene_id": "bene", "clm_id": "clm"}
+    pairs = [(src.table_name, c) for src in run.sources for c in src.id_columns]
+    if len(pairs) <= counting.MAX_MASK_SOURCES:
+        return counting.per_source_counts_one_pass(
+            run.records(tag=True), pairs, columns=CLAIMS.carry, short_names=short
+        )
     return counting.per_source_counts(
-        run.records(tag=True), run.summary(), columns=CLAIMS.carry,
-        short_names={"bene_id": "bene", "clm_id": "clm"},
+        run.records(tag=True), run.summary(), columns=CLAIMS.carry, short_names=short
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,6 +68,81 @@ def per_source_counts(
     )
 
 
+MAX_MASK_SOURCES = 63
+
+
+def per_source_counts_one_pass(
+    tagged_records: DataFrame,
+    sources: Sequence[tuple[str, str]],
+    *,
+    by: str = "tin",
+    columns: Sequence[str] = ("bene_id", "clm_id"),
+    prefix: str = "cnt_",
+    source_prefix: str = "src_",
+    short_names: dict[str, str] | None = None,
+) -> DataFrame:
+    """The result of :func:`per_source_counts`, reading the records once.
+
+    ``sources`` lists the (table, column) pairs the records are tagged with;
+    at most 63, each given one bit.  Records are grouped by (identifier,
+    column, value) with the ``bit_or`` of their source bits: a hash
+    aggregate with a map-side partial, spread by value.  The set bits are
+    expanded to per-source rows and counted, and each value credits its
+    total to its lowest source bit, so a window over the identifier's
+    per-source rows (at most one per source) sums the totals.  A marker
+    entry per record keeps sources whose counted columns are all NULL.
+    """
+    pairs = list(dict.fromkeys((t, c) for t, c in sources))
+    if not pairs or len(pairs) > MAX_MASK_SOURCES:
+        raise ValueError(f"one pass needs 1 to {MAX_MASK_SOURCES} sources, got {len(pairs)}")
+    short_names = short_names or {}
+    sid = None
+    for i, (t, c) in enumerate(pairs):
+        hit = (F.col("table_name") == F.lit(t)) & (F.col("column_name") == F.lit(c))
+        sid = F.when(hit, F.lit(i)) if sid is None else sid.when(hit, F.lit(i))
+    marker = "\x00row"
+    entries = F.array(
+        F.struct(F.lit(marker).alias("_kind"), F.lit("").alias("_value")),
+        *[F.struct(F.lit(c).alias("_kind"), F.col(c).cast("string").alias("_value")) for c in columns],
+    )
+    one = F.lit(1).cast("bigint")
+    by_value = (
+        tagged_records.where(F.col(by).isNotNull())
+        .select(by, sid.alias("_sid"), F.inline(entries))
+        .where(F.col("_value").isNotNull())
+        .groupBy(by, "_kind", "_value")
+        .agg(F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), _sid)")).alias("_mask"))
+    )
+    mask = F.col("_mask")
+    ids = F.expr(
+        f"filter(sequence(0, {len(pairs) - 1}), i -> (shiftright(_mask, i) & CAST(1 AS BIGINT)) = 1)"
+    )
+    kind = F.col("_kind")
+    owned = F.expr("shiftleft(CAST(1 AS BIGINT), _sid)") == F.col("_low")
+    per_source = (
+        by_value.select(by, "_kind", mask.bitwiseAND(-mask).alias("_low"), F.explode(ids).alias("_sid"))
+        .groupBy(by, "_sid")
+        .agg(
+            *[
+                F.count_if(kind == F.lit(c)).alias(source_prefix + short_names.get(c, c))
+                for c in columns
+            ],
+            *[F.count_if((kind == F.lit(c)) & owned).alias(f"_own_{i}") for i, c in enumerate(columns)],
+        )
+    )
+    names = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(c).alias("c")) for t, c in pairs])
+    picked = F.element_at(names, F.col("_sid") + 1)
+    whole = Window.partitionBy(by)
+    return per_source.select(
+        by,
+        picked["t"].alias("table_name"),
+        picked["c"].alias("column_name"),
+        *[source_prefix + short_names.get(c, c) for c in columns],
+        *[F.sum(f"_own_{i}").over(whole).cast("bigint").alias(prefix + c)
+          for i, c in enumerate(columns)],
+    )
+
+
 def source_record_counts(
     scanned: DataFrame,
     *,
