@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from idrelease.operators.counts import distinct_counts
 from idrelease.operators.disclosure import release_flag, released
+from idrelease.session import checkpoint_dir
 
 _DAY_MICROS = 86_400_000_000
 
@@ -75,10 +76,14 @@ def crossing_times(
     """
     k = threshold + 1
     tin, person, ts = F.col(id_column), F.col(person_column), F.col(ts_column)
+    # The first receipts feed both the search for the crossing and the count
+    # at it; checkpointing them once keeps the extracts from being read twice.
+    checkpoint_dir(records.sparkSession)
     firsts = (
         records.where(tin.isNotNull() & person.isNotNull())
         .groupBy(id_column, person_column)
         .agg(F.min(ts).alias("first_ts"))
+        .checkpoint(eager=True)
     )
     salted = firsts.withColumn(
         "_bucket", F.pmod(F.xxhash64(person), F.lit(salt_buckets))
