@@ -50,12 +50,17 @@ def replace_table(df: DataFrame, name: str, *, root: str | None = None) -> DataF
     """Store ``df`` as table ``name``, replacing the rows and schema of any earlier table.
 
     The query runs and its rows are written before the old table is touched.
+    Only external tables are replaced: dropping one leaves its files in
+    place, while dropping a managed table would delete files this library did
+    not write, so a managed table of that name is refused before any work.
     Returns the stored table read back by name.
     """
     spark = df.sparkSession
     database, _ = _split(name)
     if database:
         ensure_database(spark, database)
+    if table_exists(spark, name) and table_location(spark, name) is None:
+        raise ValueError(f"{name} is a managed table; it is not replaced, to keep its files")
     path = new_version_path(spark, name, root)
     df.write.mode("errorifexists").parquet(path)
     if table_exists(spark, name):

@@ -187,6 +187,17 @@ def test_failed_query_leaves_previous_table(spark):
     assert [r["tin"] for r in spark.table(name).collect()] == ["a"]
 
 
+def test_managed_table_is_not_replaced(spark):
+    name = "golden_replace.managed"
+    spark.sql("CREATE DATABASE IF NOT EXISTS golden_replace")
+    spark.createDataFrame([("m",)], "tin string").write.mode("overwrite").saveAsTable(name)
+    files = spark.table(name).inputFiles()
+    with pytest.raises(ValueError, match="managed"):
+        replace_table(spark.createDataFrame([("n",)], "tin string"), name)
+    assert [r["tin"] for r in spark.table(name).collect()] == ["m"]
+    assert spark.table(name).inputFiles() == files
+
+
 def test_dry_run_changes_no_catalog_and_caches_nothing(spark):
     catalog, resolve = setup(spark, spec=replace(SPEC, output_database="golden_dry"))
     spec = replace(SPEC, output_database="golden_dry")
