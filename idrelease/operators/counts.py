@@ -100,6 +100,8 @@ def per_source_counts_one_pass(
     for i, (t, c) in enumerate(pairs):
         hit = (F.col("table_name") == F.lit(t)) & (F.col("column_name") == F.lit(c))
         sid = F.when(hit, F.lit(i)) if sid is None else sid.when(hit, F.lit(i))
+    # A record of an unlisted source would have no bit and drop out of every count.
+    sid = sid.otherwise(F.raise_error(F.lit("a record is tagged with a source not in the list")))
     marker = "\x00row"
     entries = F.array(
         F.struct(F.lit(marker).alias("_kind"), F.lit("").alias("_value")),

@@ -57,3 +57,8 @@ def test_one_pass_known_values(tagged):
 def test_one_pass_rejects_too_many_sources(tagged):
     with pytest.raises(ValueError):
         per_source_counts_one_pass(tagged, [("t", f"c{i}") for i in range(64)])
+
+
+def test_one_pass_rejects_unlisted_source(tagged):
+    with pytest.raises(Exception, match="not in the list"):
+        per_source_counts_one_pass(tagged, SOURCES[:2]).collect()
