@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from oracle import rows_of
 from idrelease.operators.counts import (
@@ -62,3 +64,40 @@ def test_one_pass_rejects_too_many_sources(tagged):
 def test_one_pass_rejects_unlisted_source(tagged):
     with pytest.raises(Exception, match="not in the list"):
         per_source_counts_one_pass(tagged, SOURCES[:2]).collect()
+
+
+ROW = st.tuples(
+    st.sampled_from(["A", "B", "C", None]),
+    st.sampled_from(["b1", "b2", "b3", None]),
+    st.sampled_from([1, 2, 3, None]),
+    st.integers(min_value=0, max_value=3),
+)
+FOUR = SOURCES + [("headers", "tax_num")]
+
+
+def brute_force(rows):
+    """Per (tin, source): distinct values within the source, and over all sources of the tin."""
+    seen = {}
+    for tin, bene, clm, src in rows:
+        if tin is None:
+            continue
+        entry = seen.setdefault((tin, FOUR[src]), (set(), set()))
+        if bene is not None:
+            entry[0].add(bene)
+        if clm is not None:
+            entry[1].add(clm)
+    out = set()
+    for (tin, (table, column)), (benes, clms) in seen.items():
+        all_b = set().union(*[v[0] for k, v in seen.items() if k[0] == tin])
+        all_c = set().union(*[v[1] for k, v in seen.items() if k[0] == tin])
+        out.add((tin, table, column, len(benes), len(clms), len(all_b), len(all_c)))
+    return out
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(ROW, max_size=30))
+def test_one_pass_matches_brute_force(spark, rows):
+    data = [(t, b, c, FOUR[s][0], FOUR[s][1]) for t, b, c, s in rows]
+    df = spark.createDataFrame(data, SCHEMA)
+    got = {tuple(r) for r in per_source_counts_one_pass(df, FOUR).collect()}
+    assert got == brute_force(rows)
