@@ -61,6 +61,31 @@ def test_clusters_of_tins_through_npis(spark):
     }
 
 
+@pytest.mark.parametrize("seed", [4, 5, 6])
+def test_clusters_match_union_find_on_random_lines(spark, seed):
+    rng = random.Random(seed)
+    tins = [f"{i:09d}" for i in range(1, 60)] + ["000000000"]
+    npis = [f"{i:010d}" for i in range(80)]
+    lines = [(rng.choice(tins), rng.choice(npis)) for _ in range(150)]
+    lines += [(tins[0], npis[i]) for i in range(30)]  # a hub identifier with many clinicians
+    lines += [(tins[i], npis[79]) for i in range(40, 50)]  # a clinician under many identifiers
+    lines += [(None, npis[1]), (tins[5], None)]
+    df = spark.createDataFrame(lines, "tax_num string, prf_npi string")
+    kept = [(t, n) for t, n in lines if t is not None and n is not None and t != "000000000"]
+    nodes = {"0" + t for t, _ in kept} | {"1" + n for _, n in kept}
+    label = union_find(nodes, [("0" + t, "1" + n) for t, n in kept])
+    want = set()
+    for t in {t for t, _ in kept}:
+        comp = label["0" + t]
+        members = [m for m in nodes if label[m] == comp]
+        want.add((
+            t, comp[1:],
+            sum(m.startswith("0") for m in members),
+            sum(m.startswith("1") for m in members),
+        ))
+    assert {tuple(r) for r in tin_npi_clusters(df).collect()} == want
+
+
 def brute_crossing(records, threshold=10):
     out = {}
     by_tin = {}
