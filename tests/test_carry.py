@@ -6,6 +6,8 @@ import hashlib
 import sys
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from idrelease.operators.carry import carried_tokens, carry_summary, token_consistency
@@ -125,3 +127,50 @@ def test_consistency_covers_every_status(spark, prior):
         "777777777": ("dropped", None, None),
         "888888888": ("new", None, g("888888888")),
     }
+
+
+TOKENS = ["t" * 20, "u" * 20, " " * 20, None]
+PRIOR_ROW = st.tuples(
+    st.sampled_from(["101", "102", "103", "107", None]), st.sampled_from(TOKENS)
+)
+
+
+def brute_carry(rows, generator):
+    stored = {}
+    for tin, vtin in rows:
+        if tin is None:
+            continue
+        tokens = stored.setdefault(tin, set())
+        if vtin is not None and vtin.strip() != "":
+            tokens.add(vtin)
+    out = {}
+    for tin, tokens in stored.items():
+        try:
+            gen = generator(tin) if generator else None
+        except ValueError:
+            gen = None
+        if len(tokens) == 1:
+            token = next(iter(tokens))
+            out[tin] = (token, "stored", None if generator is None else gen == token)
+        elif len(tokens) > 1:
+            out[tin] = (None, "conflict", None)
+        elif gen is not None:
+            out[tin] = (gen, "generated", None)
+        else:
+            out[tin] = (None, "missing", None)
+    return out
+
+
+def letter_generator(tin: str) -> str:
+    # Made-up generator for the test: 't' tokens for odd identifiers, fails on '7'.
+    if tin.endswith("7"):
+        raise ValueError("planted failure")
+    return ("t" if int(tin) % 2 else "u") * 20
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(PRIOR_ROW, max_size=12), with_generator=st.booleans())
+def test_carry_matches_brute_force(spark, rows, with_generator):
+    generator = letter_generator if with_generator else None
+    df = spark.createDataFrame([(t, v, 1) for t, v in rows], SCHEMA)
+    assert as_dict(carried_tokens(df, generator=generator)) == brute_carry(rows, generator)
