@@ -62,3 +62,11 @@ def test_catalog_from_files_registers_tables(spark, small_root):
     assert spark.table("files_test.dme_claim_lines").count() == spark.read.parquet(path).count()
     cols = [r["column_name"] for r in meta.orderBy("ordinal_position").collect()]
     assert cols == spark.read.parquet(path).columns
+
+
+def test_rerun_gives_the_same_tables(spark, small_root):
+    from idrelease.jobs import first_step
+
+    first = rows_of(first_step.build_release_list(spark, small_root))
+    second = rows_of(first_step.build_release_list(spark, small_root))
+    assert first == second and first

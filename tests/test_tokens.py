@@ -69,6 +69,15 @@ def test_arrow_plan_hides_the_key(spark):
     assert "sha2" in native_plan.toString()
 
 
+def test_native_token_runs_without_python(spark):
+    df = spark.createDataFrame([("000000001",)], "tin string")
+    arrow = df.select(hmac_tokenizer(KEY)(F.col("tin")))._jdf.queryExecution()
+    native = df.select(hmac_tokenizer(KEY, native=True)(F.col("tin")))._jdf.queryExecution()
+    assert "ArrowEvalPython" in arrow.executedPlan().toString()
+    physical = native.executedPlan().toString()
+    assert "EvalPython" not in physical and "PythonUDF" not in physical
+
+
 def test_bad_parameters():
     with pytest.raises(ValueError):
         hmac_tokenizer(b"")
