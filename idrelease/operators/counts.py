@@ -107,7 +107,6 @@ def per_source_counts_one_pass(
         F.struct(F.lit(marker).alias("_kind"), F.lit("").alias("_value")),
         *[F.struct(F.lit(c).alias("_kind"), F.col(c).cast("string").alias("_value")) for c in columns],
     )
-    one = F.lit(1).cast("bigint")
     by_value = (
         tagged_records.where(F.col(by).isNotNull())
         .select(by, sid.alias("_sid"), F.inline(entries))
