@@ -48,11 +48,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    repeated = edges.groupBy("hi").count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
-        return False
-    chained = edges.select(F.col("lo").alias("hi")).join(edges.select("hi"), "hi", "left_semi")
-    return chained.limit(1).count() == 0
+    """Whether every node has at most one parent and no parent has a parent.
+
+    One aggregation per node answers both: how many edges it is the child
+    of, and whether it is anyone's parent.  Counts are combined map-side, so a
+    root with many children adds one partial row per task.
+    """
+    roles = edges.select(
+        F.col("hi").alias("node"), F.lit(1).alias("as_child"), F.lit(0).alias("as_parent")
+    ).unionByName(
+        edges.select(F.col("lo").alias("node"), F.lit(0).alias("as_child"), F.lit(1).alias("as_parent"))
+    )
+    child, parent = F.col("children"), F.col("parent")
+    offending = (
+        roles.groupBy("node")
+        .agg(F.sum("as_child").alias("children"), F.max("as_parent").alias("parent"))
+        .where((child > 1) | ((child >= 1) & (parent == 1)))
+    )
+    return offending.limit(1).count() == 0
 
 
 def connected_components(
