@@ -70,3 +70,25 @@ def test_compaction_keeps_rows_and_later_merges_exact(spark, small_root):
     assert rows_of(state.release()) == sql_rows(small_root, RELEASE_LIST_SQL)
     desc = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {state.pairs_table}").collect()}
     assert desc.get("Num Buckets") == "4"
+
+
+def test_pair_state_is_bucketed_by_the_triple_and_read_in_place(spark, small_root):
+    spec = replace(CLAIMS, output_database="incremental_layout")
+    records = timed_records(spark, small_root)
+    ts = F.col("clm_rcvd_ts")
+    state = IncrementalRelease(spark, spec, prefix="t4", buckets=8)
+    state.initialize(records.where(ts <= F.lit(CUT)))
+    desc = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {state.pairs_table}").collect()}
+    assert desc.get("Bucket Columns") == "[`tin`, `kind`, `value`]"
+    # With broadcasting off, the anti-join of a batch against the state
+    # shuffles only the batch side: one exchange, none above the state scan.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        batch = spark.createDataFrame([("123456789", "b", "x")], "tin string, kind string, value string")
+        joined = batch.join(spark.table(state.pairs_table), ["tin", "kind", "value"], "left_anti")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
