@@ -6,6 +6,9 @@ smallest node of its component in O(log^2 n) rounds.  Each round is a pair of
 group-bys and joins on node ids; no round lists all pairs of a neighbourhood.
 Every round's edge set is checkpointed to cut the lineage, so a lost executor
 costs at most one round.
+
+A hub's edges meet its neighbourhood minimum in a plain join of two shuffles,
+which adaptive execution splits when one node holds a large share of the edges.
 """
 
 from __future__ import annotations
@@ -16,8 +19,13 @@ from pyspark.sql import functions as F
 from idrelease.session import checkpoint_dir
 
 
-class NotConvergedError(RuntimeError):
-    """Raised when the rounds did not reach a star forest within the limit."""
+def _apart(per_key: DataFrame, key: str, value: str) -> DataFrame:
+    """Deal the one-row-per-key result of an aggregation out anew.
+
+    A join straight on an aggregation's output reuses its partitioning by key,
+    and adaptive execution then cannot split a hot key of the other side.
+    """
+    return per_key.repartition(key, value)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -28,7 +36,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges)
-    mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    mins = _apart(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "u", "m")
     return (
         both.join(mins, "u")
         .where(F.col("v") > F.col("u"))
@@ -40,7 +48,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     mins = edges.groupBy("hi").agg(F.min("lo").alias("m"))
     moved = (
-        edges.join(mins, "hi")
+        edges.join(_apart(mins, "hi", "m"), "hi")
         .where(F.col("lo") != F.col("m"))
         .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     )
@@ -68,14 +76,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return offending.limit(1).count() == 0
 
 
-def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", *, max_rounds: int = 64
-) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node of an undirected graph.
 
     ``component`` is the smallest node id of the node's component in the
-    ids' own ordering.  Raises :class:`NotConvergedError` rather than return
-    a partial labelling.
+    ids' own ordering.  The rounds go on until every component is a star, so
+    a graph of any size and shape is labelled in full.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -92,13 +98,8 @@ def connected_components(
         .distinct()
         .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
-    else:
-        if not _is_star_forest(current):
-            raise NotConvergedError(f"components did not converge in {max_rounds} rounds")
     return nodes.join(current, nodes["node"] == current["hi"], "left").select(
         "node", F.coalesce(F.col("lo"), F.col("node")).alias("component")
     )
@@ -139,7 +140,7 @@ def tin_npi_clusters(
     )
     anchors = pairs.groupBy("npi").agg(F.min("tin").alias("anchor"))
     links = (
-        pairs.join(anchors, "npi")
+        pairs.join(_apart(anchors, "npi", "anchor"), "npi")
         .where(F.col("tin") != F.col("anchor"))
         .select(F.col("tin").alias("src"), F.col("anchor").alias("dst"))
     )
@@ -149,10 +150,14 @@ def tin_npi_clusters(
         "tin", F.coalesce(F.col("component"), F.col("tin")).alias("cluster_id")
     )
     tin_counts = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_tins"))
+    # All identifiers of a clinician number share a cluster, so each number is
+    # counted once, at its smallest identifier.
     npi_counts = (
-        pairs.join(clusters, "tin")
+        anchors.groupBy(F.col("anchor").alias("tin"))
+        .agg(F.count(F.lit(1)).alias("npis"))
+        .join(clusters, "tin")
         .groupBy("cluster_id")
-        .agg(F.count_distinct("npi").alias("cluster_npis"))
+        .agg(F.sum("npis").alias("cluster_npis"))
     )
     return (
         clusters.join(tin_counts, "cluster_id")

@@ -10,7 +10,19 @@ STORAGE_ROOT_CONF = "spark.idrelease.storageRoot"
 
 
 def _warehouse_dir(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """The session's warehouse folder, refused where only one machine would see it.
+
+    Spark's default warehouse is a folder of the machine that started the
+    session.  On a cluster the executors would each write to their own disk.
+    """
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    local_path = folder.startswith(("/", "file:"))
+    if local_path and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(
+            f"the warehouse folder {folder} may lie on one machine only; "
+            f"name shared folders in {STORAGE_ROOT_CONF} and spark.checkpoint.dir"
+        )
+    return folder
 
 
 def storage_root(spark: SparkSession) -> str:

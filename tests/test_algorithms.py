@@ -165,3 +165,27 @@ def test_positions_match_a_global_sort(spark):
 def test_position_of_empty_input(spark):
     df = spark.createDataFrame([], "tin string, cnt bigint")
     assert with_position(df, [F.col("cnt").desc(), F.col("tin")]).count() == 0
+
+
+def test_hot_hub_is_joined_by_splittable_shuffles(spark):
+    # Half of all edges meet in one node; both sides of each join must be
+    # shuffled for the join alone, or adaptive execution cannot split the hub.
+    from idrelease.operators import graph
+
+    edges = spark.range(1, 2000).select(
+        F.col("id").alias("hi"), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") - 1).alias("lo")
+    )
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for star in (graph._large_star, graph._small_star):
+            plan = star(edges)._jdf.queryExecution().executedPlan().toString()
+            lines = [x for x in plan.splitlines() if "Join" in x or "Exchange" in x or "Aggregate" in x]
+            at = next(i for i, x in enumerate(lines) if "SortMergeJoin" in x)
+            below = [x for x in lines[at + 1 :] if "Exchange" in x]
+            assert "ENSURE_REQUIREMENTS" in below[0]
+            assert any("REPARTITION_BY_COL" in x for x in below)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    got = {r["node"]: r["component"] for r in graph.connected_components(edges, "hi", "lo").collect()}
+    assert len(got) == 2000 and set(got.values()) == {0}
