@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from idrelease.llm.exact_dedup import exact_duplicates
 from idrelease.llm.line_dedup import dedup_lines
 from idrelease.llm.packing import pack_documents
+from idrelease.llm.quality_classifier import held_out, score_quality, train_quality
+from idrelease.llm.quality_rules import judge_documents
+from idrelease.llm.sharding import shard_documents
 from idrelease.llm.simhash import as_hex, near_duplicates
 from idrelease.llm.source_mix import mix_sources
 
@@ -16,6 +19,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text counts and whether the quality rules keep it."""
+    return judge_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """All documents with passages repeated anywhere in the corpus cut out."""
     return dedup_lines(_table(spark, root, "documents"))
@@ -59,3 +67,25 @@ def packing(spark: SparkSession, root: str) -> DataFrame:
         "tier",
         "step_group",
     )
+
+
+def sharding(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard of 40, equal in rows, and its slot there."""
+    return shard_documents(_table(spark, root, "documents"), 40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score, from a classifier that never saw the held-out quarter's labels."""
+    docs = _table(spark, root, "documents")
+    model = train_quality(docs, _table(spark, root, "labels").where(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"), score_quality("text", model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int")
+    )

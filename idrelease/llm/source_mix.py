@@ -40,12 +40,11 @@ def source_targets(
     weight = F.get(F.array(*map(F.lit, weights)), number % len(weights))
     filling = Window.orderBy(F.col("source_size") / F.col("weight"), F.col("source").asc_nulls_last())
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    onward = filling.rowsBetween(0, Window.unboundedFollowing)
     everything = Window.partitionBy()
     full = most * F.col("source_size")
-    level = (
-        share * F.sum("source_size").over(everything) - F.coalesce(F.sum(full).over(before), F.lit(0.0))
-    ) / F.sum("weight").over(onward)
+    filled = F.coalesce(F.sum(full).over(before), F.lit(0.0))
+    weighed = F.coalesce(F.sum("weight").over(before), F.lit(0))
+    level = (share * F.sum("source_size").over(everything) - filled) / (F.sum("weight").over(everything) - weighed)
     return (
         sources.withColumn("weight", weight)
         .withColumn("level", level)
