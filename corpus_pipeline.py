@@ -37,14 +37,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One document of each group of near-duplicates, the one of the smallest doc_id."""
     groups = near_duplicates(docs, shingle=3, radius=2)
     copies = stored(groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as often as the mix of sources takes them."""
     copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
     times = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("time")
-    return docs.join(copies, "doc_id").select(*docs.columns, times).select(*docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id").select(*docs.columns, times).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
     )
     return (
-        docs.join(cuts, same, "left")
+        # The cuts grow with the corpus, so they are never broadcast.
+        docs.join(cuts.hint("merge"), same, "left")
         .withColumn(lines, F.when(F.col(covered).isNotNull(), F.split("text", "\n")))
         .withColumn("text", cut)
         .select(*docs.columns, F.coalesce(F.size(covered), F.lit(0)).cast("long").alias("removed_lines"))
