@@ -85,7 +85,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     wanted = suspects.select(F.col("doc_id").alias("wanted")).distinct()
     texts = (
         docs.select("doc_id", "text")
-        .join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+        # This list grows with the corpus, so it is never broadcast.
+        .join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
         .select("doc_id", _normal(F.col("text")).alias("body"))
         .select("doc_id", F.sha2("body", 256).alias("version"), F.col("body").cast("binary").alias("body"))
     )
