@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,13 @@ def incremental_release_refresh(spark: SparkSession, root: str) -> DataFrame:
     records = timed_records(spark, root)
     state = IncrementalRelease(spark, CLAIMS, prefix=f"refresh_{uuid.uuid4().hex[:12]}")
     state.initialize(received_by(records, CYCLE_CUTOFF))
-    quarter = F.trunc(utc_date(F.col("clm_rcvd_ts")), "quarter")
-    later = records.where(F.col("clm_rcvd_ts") > F.lit(CYCLE_CUTOFF)).withColumn("_q", quarter)
-    quarters = sorted(r["_q"] for r in later.select("_q").distinct().collect())
-    for batch_id, q in enumerate(quarters, start=1):
-        state.merge(later.where(F.col("_q") == F.lit(q)).drop("_q"), batch_id)
+    received = F.col("clm_rcvd_ts")
+    quarter = F.trunc(utc_date(received), "quarter")
+    later = records.where(received > F.lit(CYCLE_CUTOFF))
+    quarters = sorted(r[0] for r in later.select(quarter).distinct().collect())
+    for batch_id, first in enumerate(quarters, start=1):
+        # Plain bounds on the timestamp are pushed down to the scans.
+        begin = dt.datetime(first.year, first.month, 1, tzinfo=dt.timezone.utc)
+        end = begin.replace(year=first.year + first.month // 10, month=(first.month + 2) % 12 + 1)
+        state.merge(later.where((received >= F.lit(begin)) & (received < F.lit(end))), batch_id)
     return state.release()

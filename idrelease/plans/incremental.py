@@ -11,23 +11,26 @@ large share of all pairs spread over every bucket.  Only identifiers that change
 recounted, and the summary is rewritten from the old summary plus the
 increments.
 
-Every stored row carries the batch that last changed it, which makes a merge
-safe to repeat after a failure at any point:
-
-1. new pairs are appended tagged with the batch id; the increments are
-   computed against pairs of *earlier* batches only, so a retry finds the
-   same increments;
-2. the summary is replaced, and rows already tagged with the batch are not
-   incremented again;
-3. the release table is replaced from the summary;
-4. the batch's fingerprint is logged.  A batch whose fingerprint is already
-   logged is recognised as a repeat and changes nothing.
+Every stored row carries the batch that last changed it, and a log says which
+batches began and which are finished, with a digest of what each held.  That
+makes a merge safe to repeat after a stop at any point:
+
+1. the batch is read once and reduced to its triples, whose count and digest
+   are logged as begun;
+2. triples that are not stored yet are appended, tagged with the batch;
+3. the tagged triples give the increments.  Summary rows that carry the
+   batch's tag already have them and stay as they are;
+4. the release table is replaced from the summary;
+5. the batch is logged as finished.
+
+A finished batch that comes again changes nothing.  A batch number that comes
+again with other records is refused, and so is any batch while another one is
+unfinished.  The records received first are batch 0 and follow the same steps.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -36,6 +39,7 @@ from pyspark.sql import functions as F
 
 from idrelease.plans.release import release_list
 from idrelease.plans.spec import ReleaseSpec
+from idrelease.session import checkpoint_dir, storage_root
 from idrelease.sources.tables import (
     ensure_database,
     quote_name,
@@ -43,7 +47,6 @@ from idrelease.sources.tables import (
     table_exists,
     table_location,
 )
-from idrelease.session import storage_root
 
 _KIND_PERSON, _KIND_CLAIM, _KIND_RECORD = "b", "c", "t"
 
@@ -79,13 +82,11 @@ def _counts(pairs: DataFrame, spec: ReleaseSpec) -> DataFrame:
     )
 
 
-def fingerprint(records: DataFrame, columns: Sequence[str]) -> tuple[int, int]:
-    """Order-independent (row count, hash sum) of a batch."""
-    row = records.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.xxhash64(*[F.col(c) for c in columns]).cast("decimal(38,0)")), F.lit(0)),
-    ).first()
-    return int(row[0]), int(row[1])
+def digest(rows: DataFrame) -> tuple[int, Decimal]:
+    """Row count and hash sum of ``rows``, the same in any order."""
+    hashes = F.xxhash64(*rows.columns).cast("decimal(38,0)")
+    row = rows.agg(F.count("*"), F.coalesce(F.sum(hashes), F.lit(0).cast("decimal(38,0)"))).first()
+    return row[0], row[1]
 
 
 class IncrementalRelease:
@@ -126,64 +127,68 @@ class IncrementalRelease:
         release = release_list(stored.drop("last_batch"), self.spec)
         replace_table(release, self.release_table, root=self.root)
 
-    def initialize(self, records: DataFrame) -> None:
-        """Build the stored tables from the records received so far (batch 0)."""
-        pairs = _triples(records, self.spec).withColumn("batch_id", F.lit(0).cast("bigint"))
-        self._append(pairs, self.pairs_table, bucketed=True)
-        summary = _counts(self.spark.table(self.pairs_table), self.spec)
-        self._store(summary.withColumn("last_batch", F.lit(0).cast("bigint")))
+    def initialize(self, records: DataFrame) -> MergeOutcome:
+        """Build the stored tables from the records received so far, as batch 0."""
+        return self.merge(records, 0)
 
-    def merged_batches(self) -> DataFrame | None:
+    def _log(self, batch_id: int, size: int, content: Decimal, finished: bool) -> None:
+        schema = "batch_id bigint, size bigint, content decimal(38,0), finished boolean"
+        row = (batch_id, size, content, finished)
+        self._append(self.spark.createDataFrame([row], schema), self.batches_table)
+
+    def _known(self, batch_id: int, size: int, content: Decimal) -> bool:
+        """Whether a finished batch held just this; raises where merging would spoil the counts."""
         if not table_exists(self.spark, self.batches_table):
-            return None
-        return self.spark.table(self.batches_table)
+            return False
+        # One or two short rows for each batch ever merged.
+        log = self.spark.table(self.batches_table).collect()
+        finished = {row["batch_id"] for row in log if row["finished"]}
+        for row in log:
+            same = (row["size"], row["content"]) == (size, content)
+            if row["batch_id"] == batch_id and not same:
+                raise ValueError(f"batch {batch_id} was merged with other records; give these a new number")
+            if row["batch_id"] != batch_id and row["batch_id"] not in finished:
+                raise RuntimeError(f"batch {row['batch_id']} is unfinished; merge it again first")
+        return any(row["finished"] and (row["size"], row["content"]) == (size, content) for row in log)
 
     def merge(self, records: DataFrame, batch_id: int) -> MergeOutcome:
-        """Merge one batch of records; batch ids must grow from one merge to the next."""
+        """Merge one batch of records.
+
+        Raises ValueError where ``batch_id`` stands for other records, and
+        RuntimeError while an earlier batch is unfinished.
+        """
         spec, tin = self.spec, self.spec.id_alias
-        n, digest = fingerprint(records, [tin, *spec.carry])
-        seen = self.merged_batches()
-        if seen is not None and not seen.where(
-            (F.col("rows") == F.lit(n)) & (F.col("digest") == F.lit(str(digest)).cast("decimal(38,0)"))
-        ).isEmpty():
+        checkpoint_dir(self.spark)
+        triples = _triples(records, spec).checkpoint()
+        size, content = digest(triples)
+        if self._known(batch_id, size, content):
             return MergeOutcome(batch_id, True, 0, 0)
-        stored_pairs = self.spark.table(self.pairs_table)
-        earlier = stored_pairs.where(F.col("batch_id") != F.lit(batch_id))
-        new_pairs = _triples(records, spec).join(earlier, [tin, "kind", "value"], "left_anti")
-        new_pairs = new_pairs.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        try:
-            already = stored_pairs.where(F.col("batch_id") == F.lit(batch_id))
-            self._append(
-                new_pairs.join(already, [tin, "kind", "value", "batch_id"], "left_anti"),
-                self.pairs_table,
-                bucketed=True,
-            )
-            increments = _counts(new_pairs, spec).withColumn("_inc", F.lit(True))
-            old = self.spark.table(self.summary_table)
-            merged = old.join(increments.withColumnsRenamed(
-                {c: f"_d_{c}" for c in spec.count_columns}), tin, "full_outer")
-            applied = F.col("last_batch") == F.lit(batch_id)
-            changed = F.col("_inc").isNotNull() & (F.col("last_batch").isNull() | ~applied)
-            summary = merged.select(
-                tin,
-                *[
-                    F.when(changed, F.coalesce(F.col(c), F.lit(0)) + F.col(f"_d_{c}"))
-                    .otherwise(F.col(c)).cast("bigint").alias(c)
-                    for c in spec.count_columns
-                ],
-                F.when(changed, F.lit(batch_id)).otherwise(F.col("last_batch"))
-                .cast("bigint").alias("last_batch"),
-            )
-            added = new_pairs.count()
-            touched = increments.count()
-            self._store(summary)
-        finally:
-            new_pairs.unpersist()
-        log = self.spark.createDataFrame(
-            [(batch_id, n, Decimal(digest))], "batch_id bigint, rows bigint, digest decimal(38,0)"
+        self._log(batch_id, size, content, False)
+        tagged = triples.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if table_exists(self.spark, self.pairs_table):
+            tagged = tagged.join(self.spark.table(self.pairs_table), [tin, "kind", "value"], "left_anti")
+        self._append(tagged, self.pairs_table, bucketed=True)
+        pairs = self.spark.table(self.pairs_table)
+        new_pairs = pairs.where(F.col("batch_id") == batch_id)
+        if table_exists(self.spark, self.summary_table):
+            self._store(self._summed(_counts(new_pairs, spec), batch_id))
+        else:
+            self._store(_counts(pairs, spec).withColumn("last_batch", F.lit(batch_id).cast("bigint")))
+        self._log(batch_id, size, content, True)
+        added = new_pairs.agg(F.count("*"), F.count_distinct(tin)).first()
+        return MergeOutcome(batch_id, False, *added)
+
+    def _summed(self, increments: DataFrame, batch_id: int) -> DataFrame:
+        """The stored summary with a batch's increments, each added once."""
+        tin, counts = self.spec.id_alias, self.spec.count_columns
+        added = increments.select(tin, *[F.col(c).alias(f"new_{c}") for c in counts], F.lit(batch_id).alias("new_batch"))
+        pending = F.col("new_batch").isNotNull() & ~F.col("last_batch").eqNullSafe(F.col("new_batch"))
+        total = lambda c: F.coalesce(F.col(c), F.lit(0)) + F.when(pending, F.col(f"new_{c}")).otherwise(0)
+        return self.spark.table(self.summary_table).join(added, tin, "full_outer").select(
+            tin,
+            *[total(c).cast("bigint").alias(c) for c in counts],
+            F.coalesce("new_batch", "last_batch").cast("bigint").alias("last_batch"),
         )
-        self._append(log, self.batches_table)
-        return MergeOutcome(batch_id, False, added, touched)
 
     def compact(self) -> str:
         """Rewrite the pair state as one file per bucket and point its table there.

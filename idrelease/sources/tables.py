@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from idrelease.session import storage_root
@@ -63,10 +64,27 @@ def replace_table(df: DataFrame, name: str, *, root: str | None = None) -> DataF
         raise ValueError(f"{name} is a managed table; it is not replaced, to keep its files")
     path = new_version_path(spark, name, root)
     df.write.mode("errorifexists").parquet(path)
+    _point_table(spark, name, path, df.schema)
+    return spark.table(quote_name(name))
+
+
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in schema]
+
+
+def _point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Let the external table ``name`` show the files at ``path``.
+
+    With unchanged columns this is one catalog change, so the name always leads
+    to a whole table.  Other columns need a new entry in place of the old one.
+    """
     if table_exists(spark, name):
+        if _columns(spark.table(quote_name(name)).schema) == _columns(schema):
+            spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(quote_name(name))
+            return
         spark.sql(f"DROP TABLE {quote_name(name)}")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
-    return spark.table(quote_name(name))
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def load_table(
@@ -97,19 +115,15 @@ def load_release_list(
 def register_parquet_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Make the Parquet folder at ``path`` readable as table ``name``.
 
-    An existing table of that name is repointed when it is an external table
-    elsewhere; a managed table is never dropped.
+    An external table of that name is pointed at the folder and shows its
+    columns.  A managed table is refused, since its own rows would be lost.
     """
     database, _ = _split(name)
     if database:
         ensure_database(spark, database)
-    if table_exists(spark, name):
-        current = table_location(spark, name)
-        if current is not None and current.rstrip("/") != path.rstrip("/"):
-            spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet")
+    if table_exists(spark, name) and table_location(spark, name) is None:
+        raise ValueError(f"{name} is a managed table; it is not pointed at {path}, to keep its files")
+    _point_table(spark, name, path, spark.read.parquet(path).schema)
     return spark.table(quote_name(name))
 
 

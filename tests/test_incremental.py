@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from idrelease.jobs.common import CLAIMS, timed_records
@@ -92,3 +93,58 @@ def test_pair_state_is_bucketed_by_the_triple_and_read_in_place(spark, small_roo
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def made_up_state(spark, name: str) -> IncrementalRelease:
+    return IncrementalRelease(spark, replace(CLAIMS, output_database="incremental_stops"), prefix=name, buckets=2)
+
+
+def made_up_claims(spark, people: range):
+    """Invented claims of one taxpayer id, one for each person."""
+    rows = [("123456789", f"BN{i}", i) for i in people]
+    return spark.createDataFrame(rows, "tin string, bene_id string, clm_id long")
+
+
+def people_counted(state: IncrementalRelease) -> int:
+    return state.summary().first()["cnt_bene_id"]
+
+
+def test_loading_the_first_records_twice_releases_nothing_more(spark):
+    state = made_up_state(spark, "twice")
+    state.initialize(made_up_claims(spark, range(6)))
+    assert state.initialize(made_up_claims(spark, range(6))).repeated
+    assert people_counted(state) == 6 and state.release().isEmpty()
+    with pytest.raises(ValueError, match="batch 0"):
+        state.initialize(made_up_claims(spark, range(7)))
+
+
+def test_a_batch_number_stands_for_one_batch(spark):
+    state = made_up_state(spark, "reused")
+    state.initialize(made_up_claims(spark, range(1)))
+    state.merge(made_up_claims(spark, range(1, 2)), 1)
+    with pytest.raises(ValueError, match="batch 1"):
+        state.merge(made_up_claims(spark, range(2, 3)), 1)
+    state.merge(made_up_claims(spark, range(2, 3)), 2)
+    assert people_counted(state) == 3
+
+
+@pytest.mark.parametrize("step", ["_append", "_store", "_summed"])
+def test_a_stopped_batch_is_finished_before_the_next(spark, monkeypatch, step):
+    state = made_up_state(spark, f"stopped{step}")
+    state.initialize(made_up_claims(spark, range(1)))
+    whole = getattr(state, step)
+
+    def stop(df, *args, **kwargs):
+        if step != "_append" or args[0] == state.pairs_table:
+            raise OSError("stopped")
+        return whole(df, *args, **kwargs)
+
+    monkeypatch.setattr(state, step, stop)
+    with pytest.raises(OSError):
+        state.merge(made_up_claims(spark, range(1, 2)), 1)
+    monkeypatch.undo()
+    with pytest.raises(RuntimeError, match="batch 1 is unfinished"):
+        state.merge(made_up_claims(spark, range(2, 3)), 2)
+    state.merge(made_up_claims(spark, range(1, 2)), 1)
+    state.merge(made_up_claims(spark, range(2, 3)), 2)
+    assert people_counted(state) == 3
