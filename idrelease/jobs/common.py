@@ -7,6 +7,7 @@ metadata table and last cycle's stored release list.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,12 +72,16 @@ def timed_records(spark: SparkSession, root: str, *, extra=("clm_rcvd_ts",)) ->
 
 
 def prior_table(spark: SparkSession, root: str, database: str = "idrelease_prior") -> str:
-    """Register last cycle's stored release list as a table and return its name."""
-    name = f"{database}.{PRIOR_TABLE}"
-    register_parquet_table(spark, name, ParquetFolder(spark, root).path(PRIOR_TABLE))
+    """Register last cycle's stored release list as a table and return its name.
+
+    The name depends on the folder, so runs over several folders never read each other's list.
+    """
+    path = ParquetFolder(spark, root).path(PRIOR_TABLE)
+    name = f"{database}.{PRIOR_TABLE}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    register_parquet_table(spark, name, path)
     return name
 
 
 def prior_release(spark: SparkSession, root: str) -> DataFrame:
-    """The release columns of last cycle's stored list."""
-    return spark.table(prior_table(spark, root)).select(*RELEASE_COLUMNS)
+    """The release columns of last cycle's stored list, read from its folder."""
+    return ParquetFolder(spark, root).table(PRIOR_TABLE).select(*RELEASE_COLUMNS)

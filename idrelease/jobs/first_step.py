@@ -8,10 +8,13 @@ in plain SQL over the tables by name, as a cross-check of the jobs.
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idrelease.jobs.common import CLAIMS, claims_run
+from idrelease.jobs.common import CLAIMS, CLAIMS_TABLES, claims_run
 from idrelease.operators import disclosure
 from idrelease.operators import counts as counting
 from idrelease.operators.reports import with_position
@@ -25,6 +28,7 @@ from idrelease.sources.stack import (
     staging_view as register_view,
     union_sources as union_all,
 )
+from idrelease.sources.tables import register_folders
 from idrelease.sources.tables import replace_table as store
 
 # Stacked records of the four identifier columns of the claims schema.
@@ -285,12 +289,8 @@ def per_table_tin_counts(spark: SparkSession, root: str) -> DataFrame:
     run = claims_run(spark, root)
     short = {"bene_id": "bene", "clm_id": "clm"}
     pairs = [(src.table_name, c) for src in run.sources for c in src.id_columns]
-    if len(pairs) <= counting.MAX_MASK_SOURCES:
-        return counting.per_source_counts_one_pass(
-            run.records(tag=True), pairs, columns=CLAIMS.carry, short_names=short
-        )
-    return counting.per_source_counts(
-        run.records(tag=True), run.summary(), columns=CLAIMS.carry, short_names=short
+    return counting.per_source_counts_one_pass(
+        run.records(tag=True), pairs, columns=CLAIMS.carry, short_names=short
     )
 
 
@@ -307,6 +307,21 @@ def build_release_list(spark: SparkSession, root: str) -> DataFrame:
     return result.release
 
 
+def live_catalog_release(spark: SparkSession, root: str) -> DataFrame:
+    """Whole first step on tables that the session's own catalog lists.
+
+    The extracts are registered in a database of their own, and their
+    identifier columns are found in the catalog's metadata.  Session views and
+    other databases are passed over.
+    """
+    folder = ParquetFolder(spark, root)
+    database = f"claims_{hashlib.sha256(folder.root.encode()).hexdigest()[:12]}"
+    register_folders(spark, {table: folder.path(table) for table in CLAIMS_TABLES}, database)
+    catalog = meta.catalog_from_spark(spark, database)
+    spec = replace(CLAIMS, table_catalog=None, table_schema=database, output_database=f"{database}_release")
+    return build_release(spark, spec, catalog, lambda table: spark.table(f"{database}.{table}"), write=True).release
+
+
 def replace_table(spark: SparkSession, root: str) -> DataFrame:
     """Store the per-identifier summary, replacing any table of that name; read it back."""
     summary = claims_run(spark, root).summary()

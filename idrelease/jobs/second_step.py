@@ -149,7 +149,10 @@ def fill_token(spark: SparkSession, root: str, *, key: bytes) -> DataFrame:
 
 
 def build_token_list(spark: SparkSession, root: str, *, key: bytes) -> DataFrame:
-    """Whole second step on the stored list; returns the stored token table."""
+    """Whole second step on the stored list; returns the stored token table.
+
+    Its coverage, largest rows and examples are stored in tables beside it.
+    """
     tokenize = tok.hmac_tokenizer(key, width=CLAIMS.token_width)
     release = spark.table(prior_table(spark, root)).select(*RELEASE_COLUMNS)
     return pseudonymize_release(spark, release, CLAIMS, tokenize, write=True).tokens
@@ -158,8 +161,7 @@ def build_token_list(spark: SparkSession, root: str, *, key: bytes) -> DataFrame
 def token_dry_run(spark: SparkSession, root: str, *, key: bytes) -> DataFrame:
     """Preview of the second step: ten rows in identifier order; nothing stored."""
     tokenize = tok.hmac_tokenizer(key, width=CLAIMS.token_width)
-    release = spark.table(prior_table(spark, root)).select(*RELEASE_COLUMNS)
-    return pseudonymize_release(spark, release, CLAIMS, tokenize, write=False).preview
+    return pseudonymize_release(spark, prior_release(spark, root), CLAIMS, tokenize, write=False).preview
 
 
 def _tolerant_list(spark: SparkSession, root: str, generator: Generator) -> DataFrame:

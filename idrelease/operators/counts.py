@@ -68,7 +68,8 @@ def per_source_counts(
     )
 
 
-MAX_MASK_SOURCES = 63
+#: Sources that one mask holds; the sign bit stays free.
+MASK_BITS = 63
 
 
 def per_source_counts_one_pass(
@@ -83,8 +84,8 @@ def per_source_counts_one_pass(
 ) -> DataFrame:
     """The result of :func:`per_source_counts`, reading the records once.
 
-    ``sources`` lists the (table, column) pairs the records are tagged with;
-    at most 63, each given one bit.  Records are grouped by (identifier,
+    ``sources`` lists the (table, column) pairs the records are tagged with,
+    each given one bit in one of as many masks as they need.  Records are grouped by (identifier,
     column, value) with the ``bit_or`` of their source bits: a hash
     aggregate with a map-side partial, spread by value.  The set bits are
     expanded to per-source rows and counted, and each value credits its
@@ -93,8 +94,8 @@ def per_source_counts_one_pass(
     entry per record keeps sources whose counted columns are all NULL.
     """
     pairs = list(dict.fromkeys((t, c) for t, c in sources))
-    if not pairs or len(pairs) > MAX_MASK_SOURCES:
-        raise ValueError(f"one pass needs 1 to {MAX_MASK_SOURCES} sources, got {len(pairs)}")
+    if not pairs:
+        raise ValueError("there are no sources to count")
     short_names = short_names or {}
     sid = None
     for i, (t, c) in enumerate(pairs):
@@ -107,21 +108,26 @@ def per_source_counts_one_pass(
         F.struct(F.lit(marker).alias("_kind"), F.lit("").alias("_value")),
         *[F.struct(F.lit(c).alias("_kind"), F.col(c).cast("string").alias("_value")) for c in columns],
     )
+    masks = range(-(-len(pairs) // MASK_BITS))
+    bit = F.expr(f"shiftleft(1L, _sid % {MASK_BITS})")
     by_value = (
         tagged_records.where(F.col(by).isNotNull())
         .select(by, sid.alias("_sid"), F.inline(entries))
         .where(F.col("_value").isNotNull())
         .groupBy(by, "_kind", "_value")
-        .agg(F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), _sid)")).alias("_mask"))
+        .agg(*[F.bit_or(F.when(F.floor(F.col("_sid") / MASK_BITS) == m, bit).otherwise(0)).alias(f"_mask_{m}") for m in masks])
     )
-    mask = F.col("_mask")
-    ids = F.expr(
-        f"filter(sequence(0, {len(pairs) - 1}), i -> (shiftright(_mask, i) & CAST(1 AS BIGINT)) = 1)"
+    held = F.array(*[f"_mask_{m}" for m in masks])
+    places = F.sequence(F.lit(0), F.lit(len(pairs) - 1))
+    ids = F.filter(
+        places,
+        lambda i: F.getbit(F.get(held, F.floor(i / MASK_BITS).cast("int")), i % MASK_BITS) == 1,
     )
     kind = F.col("_kind")
-    owned = F.expr("shiftleft(CAST(1 AS BIGINT), _sid)") == F.col("_low")
+    owned = F.col("_sid") == F.col("_low")
     per_source = (
-        by_value.select(by, "_kind", mask.bitwiseAND(-mask).alias("_low"), F.explode(ids).alias("_sid"))
+        by_value.select(by, "_kind", ids.alias("_ids"))
+        .select(by, "_kind", F.get("_ids", F.lit(0)).alias("_low"), F.explode("_ids").alias("_sid"))
         .groupBy(by, "_sid")
         .agg(
             *[

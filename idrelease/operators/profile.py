@@ -25,7 +25,7 @@ def format_class(tin: Column, sentinels: Sequence[str] = ("000000000",)) -> Colu
     """'sentinel', 'nine_digits' (nine ASCII digits), 'empty' or 'other'."""
     return (
         F.when(tin.isin(list(sentinels)), F.lit(SENTINEL_CLASS))
-        .when(tin.rlike("^[0-9]{9}$"), F.lit(NINE_DIGITS_CLASS))
+        .when(tin.rlike(r"^[0-9]{9}\z"), F.lit(NINE_DIGITS_CLASS))
         .when(tin == F.lit(""), F.lit(EMPTY_CLASS))
         .otherwise(F.lit(OTHER_CLASS))
     )
@@ -43,7 +43,9 @@ def tin_format_profile(
 
 
 def _estimate(col: str, lg_k: int) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+    # A sketch leaves out empty text, so every value gets a letter in front.
+    value = F.concat(F.lit("v"), F.col(col).cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
 
 
 def approx_distinct_counts(

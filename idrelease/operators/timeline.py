@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from idrelease.operators.counts import distinct_counts
 from idrelease.operators.disclosure import release_flag, released
-from idrelease.session import checkpoint_dir
 
 _DAY_MICROS = 86_400_000_000
 
@@ -66,46 +65,31 @@ def crossing_times(
 ) -> DataFrame:
     """Per released identifier, the first receipt time at which it passed ``threshold``.
 
-    A person counts from the first receipt of any of their records.  The
-    crossing time is the (threshold+1)-th smallest such first receipt.  To
-    keep a very large identifier from landing in one task, its people are
-    split into ``salt_buckets`` hash buckets; each bucket keeps only its
-    first threshold+1 people, which must contain the overall first
-    threshold+1.  ``bene_at_cross`` counts everyone first received at or
-    before the crossing time, ties included.
+    A person counts from the first receipt of any of their records.  People are
+    first added up by receipt time, so a crossing lies within an identifier's
+    first threshold+1 times.  To keep a very large identifier from landing in
+    one task, its times are split into ``salt_buckets`` hash buckets, and each
+    bucket keeps only its first threshold+1.  ``bene_at_cross`` counts everyone
+    first received at or before the crossing time, ties included.
     """
-    k = threshold + 1
     tin, person, ts = F.col(id_column), F.col(person_column), F.col(ts_column)
-    # The first receipts feed both the search for the crossing and the count
-    # at it; checkpointing them once keeps the extracts from being read twice.
-    checkpoint_dir(records.sparkSession)
-    firsts = (
-        records.where(tin.isNotNull() & person.isNotNull())
+    wanted = tin.isNotNull() & person.isNotNull() & ~tin.isin(list(sentinels))
+    arrivals = (
+        records.where(wanted)
         .groupBy(id_column, person_column)
-        .agg(F.min(ts).alias("first_ts"))
-        .checkpoint(eager=True)
-    )
-    salted = firsts.withColumn(
-        "_bucket", F.pmod(F.xxhash64(person), F.lit(salt_buckets))
-    )
-    order = [F.col("first_ts"), person]
-    in_bucket = Window.partitionBy(id_column, "_bucket").orderBy(*order)
-    candidates = salted.withColumn("_rn", F.row_number().over(in_bucket)).where(
-        F.col("_rn") <= F.lit(k)
-    )
-    overall = Window.partitionBy(id_column).orderBy(*order)
-    kth = (
-        candidates.withColumn("_rk", F.row_number().over(overall))
-        .where(F.col("_rk") == F.lit(k))
-        .select(id_column, F.col("first_ts").alias("crossed_ts"))
+        .agg(F.min(ts).alias("crossed_ts"))
+        .groupBy(id_column, "crossed_ts")
+        .agg(F.count("*").alias("people"))
     )
-    if sentinels:
-        kth = kth.where(~F.col(id_column).isin(list(sentinels)))
+    bucket = F.pmod(F.xxhash64("crossed_ts"), F.lit(salt_buckets))
+    in_bucket = Window.partitionBy(id_column, bucket).orderBy("crossed_ts")
+    so_far = Window.partitionBy(id_column).orderBy("crossed_ts").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        firsts.join(kth, id_column)
-        .where(F.col("first_ts") <= F.col("crossed_ts"))
-        .groupBy(id_column, "crossed_ts")
-        .agg(F.count(F.lit(1)).alias("bene_at_cross"))
+        arrivals.withColumn("nth", F.row_number().over(in_bucket))
+        .where(F.col("nth") <= threshold + 1)
+        .withColumn("bene_at_cross", F.sum("people").over(so_far))
+        .where((F.col("bene_at_cross") > threshold) & (F.col("bene_at_cross") - F.col("people") <= threshold))
+        .select(id_column, "crossed_ts", "bene_at_cross")
     )
 
 

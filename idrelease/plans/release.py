@@ -168,8 +168,10 @@ def pseudonymize_release(
 
     An empty list stops before anything is computed or written.  A real run
     checkpoints the token frame (reliably, to the session's checkpoint
-    folder), checks ``spec.min_success_pct``, stores the table and recounts
-    its statistics from the stored table.  A dry run caches the frame for its
+    folder), checks ``spec.min_success_pct``, stores the table, recounts its
+    statistics from the stored table and fails if they differ.  Coverage, the
+    largest rows and, where identifiers may be kept, examples are stored as
+    tables named after the token table.  A dry run caches the frame for its
     statistics and preview and releases the cache before returning.
     """
     release = release.select(*spec.release_columns)
@@ -225,15 +227,26 @@ def pseudonymize_release(
     to_store = frozen if spec.keep_id else frozen.drop(spec.id_alias)
     name = spec.table(spec.token_table)
     stored = replace_table(to_store, name, root=root)
+    audit = token_audit(stored, spec.token_column)
+    counted = audit.first().asDict()
+    if any(stats[column] != count for column, count in counted.items()):
+        raise TokenCoverageError(f"{name} holds {counted}, but {stats} was computed")
     tie = spec.id_alias if spec.keep_id else spec.token_column
+    reports = {
+        "coverage": _rows_frame(spark, [tuple(stats.values())], cov.schema),
+        "top": top_k(stored, spec.top_k, by=spec.count_column, tie=tie),
+    }
+    found = examples(frozen, spec.examples, id_column=spec.id_alias, token_column=spec.token_column)
+    if spec.keep_id:
+        reports["examples"] = found
+    kept = {report: replace_table(rows, f"{name}_{report}", root=root) for report, rows in reports.items()}
     return TokenResult(
         tokens=stored,
-        coverage=_rows_frame(spark, [tuple(stats.values())], cov.schema),
-        stored_audit=token_audit(stored, spec.token_column),
-        top=top_k(stored, spec.top_k, by=spec.count_column, tie=tie),
-        examples=examples(frozen, spec.examples, id_column=spec.id_alias,
-                          token_column=spec.token_column),
-        written=(name,),
+        coverage=kept["coverage"],
+        stored_audit=audit,
+        top=kept["top"],
+        examples=kept.get("examples", found),
+        written=(name, *[f"{name}_{report}" for report in kept]),
         stats=stats,
     )
 

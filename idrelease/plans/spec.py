@@ -32,10 +32,10 @@ class ReleaseSpec:
     token_column: str = "vtin"
     token_width: int = 20
     output_database: str = "idrelease"
-    summary_table: str = "x_tin_list"
-    release_table: str = "puf_tin_list"
-    token_table: str = "puf_vtin_list"
-    public_table: str = "puf_vtin_public"
+    summary_table: str = "identifier_counts"
+    release_table: str = "release_list"
+    token_table: str = "release_tokens"
+    public_table: str = "public_release"
     staging_view: str = "temp_tin_records"
     keep_id: bool = True
     min_success_pct: float | None = None

@@ -189,3 +189,12 @@ def test_hot_hub_is_joined_by_splittable_shuffles(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
     got = {r["node"]: r["component"] for r in graph.connected_components(edges, "hi", "lo").collect()}
     assert len(got) == 2000 and set(got.values()) == {0}
+
+
+def test_text_edge_cases_of_profiles(spark):
+    from idrelease.operators.profile import approx_distinct_counts, tin_format_profile
+
+    rows = [("123456789\n", ""), ("123456789\n", "p1"), ("123456789\n", None)]
+    df = spark.createDataFrame(rows, "tin string, bene_id string").withColumn("clm_id", F.lit(1))
+    assert {r["format_class"] for r in tin_format_profile(df).collect()} == {"other"}
+    assert round(approx_distinct_counts(df).first()["est_bene"]) == 2

@@ -56,9 +56,16 @@ def test_one_pass_known_values(tagged):
     assert got[("H", "lines", "tax_num")][2:] == (50, 600)
 
 
-def test_one_pass_rejects_too_many_sources(tagged):
-    with pytest.raises(ValueError):
-        per_source_counts_one_pass(tagged, [("t", f"c{i}") for i in range(64)])
+def test_one_pass_counts_any_number_of_sources(spark):
+    # Every source has person "all" and one of its own; the last one repeats that of the first.
+    sources = [("t", f"c{i}") for i in range(70)]
+    rows = [("x", "t", f"c{i}", person, i) for i in range(70) for person in ("all", f"p{i % 69}")]
+    df = spark.createDataFrame(rows, "tin string, table_name string, column_name string, bene_id string, clm_id long")
+    got = per_source_counts_one_pass(df, sources).collect()
+    assert {r["column_name"] for r in got} == {c for _, c in sources}
+    assert {(r["src_bene_id"], r["src_clm_id"], r["cnt_bene_id"], r["cnt_clm_id"]) for r in got} == {(2, 1, 70, 70)}
+    with pytest.raises(ValueError, match="no sources"):
+        per_source_counts_one_pass(df, [])
 
 
 def test_one_pass_rejects_unlisted_source(tagged):

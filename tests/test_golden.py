@@ -209,3 +209,54 @@ def test_dry_run_changes_no_catalog_and_caches_nothing(spark):
     assert {(t.database, t.name) for t in spark.catalog.listTables()} == before
     assert {d.name for d in spark.catalog.listDatabases()} == dbs
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def every_table(spark) -> set[tuple[str, str]]:
+    return {(db.name, t.name) for db in spark.catalog.listDatabases() for t in spark.catalog.listTables(db.name)}
+
+
+def test_token_dry_run_job_changes_no_database(spark, small_root):
+    from idrelease.jobs import second_step
+
+    before = every_table(spark), {db.name for db in spark.catalog.listDatabases()}
+    assert second_step.token_dry_run(spark, small_root, key=KEY).count() == 10
+    assert (every_table(spark), {db.name for db in spark.catalog.listDatabases()}) == before
+
+
+def test_second_step_leaves_its_reports(spark, small_root):
+    from idrelease.jobs import second_step
+    from idrelease.jobs.common import CLAIMS
+
+    tokens = second_step.build_token_list(spark, small_root, key=KEY)
+    name = CLAIMS.table(CLAIMS.token_table)
+    coverage = spark.table(f"{name}_coverage").first()
+    assert coverage["total_records"] == coverage["non_null_vtins"] == tokens.count()
+    assert spark.table(f"{name}_top").count() == 10
+    pairs = {(r["tin"], r["vtin"]) for r in tokens.collect()}
+    shown = [tuple(r) for r in spark.table(f"{name}_examples").collect()]
+    assert len(shown) == 5 and set(shown) <= pairs
+
+
+def test_repointed_table_shows_the_new_columns(spark, tmp_path):
+    from idrelease.sources.tables import register_parquet_table
+
+    spark.createDataFrame([("a",)], "tin string").write.parquet(f"{tmp_path}/old")
+    spark.createDataFrame([("b", 1)], "tin string, n long").write.parquet(f"{tmp_path}/new")
+    register_parquet_table(spark, "golden_replace.folder", f"{tmp_path}/old")
+    register_parquet_table(spark, "golden_replace.folder", f"{tmp_path}/new")
+    assert [tuple(r) for r in spark.table("golden_replace.folder").collect()] == [("b", 1)]
+    spark.sql("CREATE DATABASE IF NOT EXISTS golden_replace")
+    spark.createDataFrame([("m",)], "tin string").write.mode("overwrite").saveAsTable("golden_replace.owned")
+    with pytest.raises(ValueError, match="managed"):
+        register_parquet_table(spark, "golden_replace.owned", f"{tmp_path}/new")
+
+
+def test_live_catalog_passes_over_session_views(spark, small_root):
+    from idrelease.jobs import first_step
+    from oracle import assert_same
+
+    spark.createDataFrame([("123456789", "p", 1)], "tax_num string, bene_id string, clm_id long").createOrReplaceTempView(
+        "view_with_tax_num"
+    )
+    assert_same(first_step.live_catalog_release(spark, small_root), small_root, first_step.RELEASE_LIST_SQL)
+    spark.catalog.dropTempView("view_with_tax_num")
