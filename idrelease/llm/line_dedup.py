@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idrelease.llm.text import SPACES, free_names
+from idrelease.llm.text import free_names
 
 #: Lines in a window.
 WINDOW = 3
@@ -25,7 +25,7 @@ def _windows(docs: DataFrame) -> DataFrame:
     numbered = F.transform(
         F.split("text", "\n"),
         lambda line, at: F.struct(
-            at.alias("at"), F.regexp_replace(line, f"^{SPACES}|{SPACES}$", "").alias("line")
+            at.alias("at"), F.btrim(line, F.lit(" \t\n\v\f\r")).alias("line")
         ),
     )
     filled = docs.select(
