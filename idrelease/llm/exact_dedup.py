@@ -24,10 +24,13 @@ def _normal(text: Column) -> Column:
 
 
 def _named(parts: DataFrame, what: list[str]) -> DataFrame:
-    """``parts`` with the columns ``what`` replaced by the integer that names their value."""
-    names = stored(
-        parts.select(*what).distinct().sort(*what).withColumn("name", F.monotonically_increasing_id())
-    )
+    """``parts`` with the columns ``what`` replaced by the integer that names their value.
+
+    Distinct values are dealt out by hash, sorted in each partition and counted
+    through.  A global sort would send samples of the blocks to one place.
+    """
+    distinct = parts.select(*what).distinct().sortWithinPartitions(*what)
+    names = stored(distinct.withColumn("name", F.monotonically_increasing_id()))
     return stored(parts.join(names, what).drop(*what))
 
 
