@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idrelease.llm.ordered import running
-from idrelease.llm.text import free_names, words
+from idrelease.llm.storage import stored
+from idrelease.llm.text import words
 
 #: Expected copies are counted in millionths, so that sums over billions of documents stay exact.
 PARTS = 1_000_000
@@ -71,7 +72,8 @@ def mix_sources(
     ``seed`` agree.  Rows repeated whole count as documents of their own.  No
     documents give no rows.
     """
-    sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
+    # Stored, so that the texts are read once.
+    sized = stored(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))
     targets = source_targets(sized, weights=weights, share=share, most=most)
     placed = running(
         sized.withColumn("one", F.when(F.col("size") > 0, 1).otherwise(0).cast("long")),
