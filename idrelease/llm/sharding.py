@@ -12,7 +12,7 @@ size, whatever the number of documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idrelease.llm.storage import stored
@@ -21,23 +21,33 @@ from idrelease.llm.storage import stored
 REPLICAS = 64
 
 
+def _bits(shards: int, replicas: int) -> int:
+    """Bits of a ring position: at least four positions for each virtual node."""
+    return (4 * shards * replicas).bit_length()
+
+
+def _position(key: Column, bits: int) -> Column:
+    """Where a hash falls: its leading bits, so a finer ring keeps the order of a coarser one."""
+    return F.shiftrightunsigned(key, 64 - bits)
+
+
 def ring(spark: SparkSession, shards: int, replicas: int = REPLICAS) -> DataFrame:
     """``(position, shard)``: the owner of each position is the next virtual node clockwise."""
-    positions = 1 << (4 * shards * replicas).bit_length()
+    bits = _bits(shards, replicas)
     nodes = (
         spark.range(shards * replicas)
         .select((F.col("id") % shards).cast("int").alias("shard"), F.floor(F.col("id") / shards).alias("replica"))
-        .groupBy(F.pmod(F.xxhash64("shard", "replica"), F.lit(positions)).alias("id"))
+        .groupBy(_position(F.xxhash64("shard", "replica"), bits).alias("id"))
         .agg(F.min("shard").alias("node"))
     )
     # Read backwards, the next node clockwise is the last one seen; behind the last node comes the first.
     backwards = Window.orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, 0)
     first = F.min_by("node", F.when(F.col("node").isNotNull(), F.col("id"))).over(Window.partitionBy())
     owner = F.coalesce(F.last("node", True).over(backwards), first)
-    return spark.range(positions).join(nodes, "id", "left").select(F.col("id").alias("position"), owner.alias("shard"))
+    return spark.range(1 << bits).join(nodes, "id", "left").select(F.col("id").alias("position"), owner.alias("shard"))
 
 
-def _before(order: Window, column: str):
+def _before(order: Window, column: str) -> Column:
     return F.coalesce(F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
@@ -117,7 +127,6 @@ def shard_documents(docs: DataFrame, shards: int = 40, replicas: int = REPLICAS)
     slots of their own.  No documents give no rows.
     """
     owners = ring(docs.sparkSession, shards, replicas)
-    positions = 1 << (4 * shards * replicas).bit_length()
     text = F.coalesce("text", F.lit(""))
     key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64(text))
     keyed = stored(
@@ -126,7 +135,7 @@ def shard_documents(docs: DataFrame, shards: int = 40, replicas: int = REPLICAS)
             (F.octet_length(text) + 16).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
             key.alias("key"),
-            F.pmod(key, F.lit(positions)).alias("position"),
+            _position(key, _bits(shards, replicas)).alias("position"),
         )
     )
     plan = placement(keyed.groupBy("position").agg(F.count("*").alias("rows")), owners, shards)

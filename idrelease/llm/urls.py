@@ -12,7 +12,7 @@ def canonical_url(url: Column) -> Column:
     Scheme, user name, a leading "www.", default ports, the fragment and an
     empty last path are left out, and the host is in lower case.
     """
-    bare = F.regexp_replace(F.trim(url), r"(?i)^[a-z][a-z0-9+.-]*://|#.*$", "")
+    bare = F.regexp_replace(F.trim(url), r"(?i)^([a-z][a-z0-9+.-]*:)?//|#.*$", "")
     host = F.regexp_extract(bare, r"^[^/?]*", 0)
     rest = F.substring(bare, F.length(host) + 1, F.length(bare))
     name = F.regexp_replace(F.lower(host), r"^.*@|^www\.|:(80|443)$", "")
