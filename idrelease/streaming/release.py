@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -179,10 +180,13 @@ def start_release_stream(
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The log at ``path``, or None before its first write; any other failure is raised."""
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def stored_summary(

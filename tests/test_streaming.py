@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from idrelease.functions.tokens import hmac_tokenizer, token_value
@@ -71,3 +72,14 @@ def test_stream_resumes_without_double_counting(spark, small_root):
     assert all(r["vtin"] == token_value(KEY, r["tin"]) for r in tokens)
     issued = spark.read.parquet(paths.token_log)
     assert issued.count() == issued.select("tin").distinct().count()
+
+
+def test_a_damaged_token_log_is_not_taken_for_a_missing_one(spark, tmp_path):
+    from idrelease.streaming.release import _read_log
+
+    assert _read_log(spark, f"{tmp_path}/none") is None
+    (tmp_path / "log").mkdir()
+    # Made-up bytes in place of a Parquet file.
+    (tmp_path / "log" / "part-0.parquet").write_bytes(b"not a table" * 9)
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        _read_log(spark, f"{tmp_path}/log")
