@@ -25,6 +25,7 @@ from idrelease.plans.release import (
 )
 from idrelease.session import checkpoint_dir
 from idrelease.sources import tables
+from idrelease.sources.files import ParquetFolder
 
 Generator = Callable[[str], str]
 
@@ -79,7 +80,7 @@ def overwrite_schema(spark: SparkSession, root: str) -> DataFrame:
     return tables.replace_table(prior_release(spark, root), target)
 
 
-def legacy_generator_tokens(
+def carried_release_tokens(
     spark: SparkSession, root: str, *, generator: Generator | None = None
 ) -> DataFrame:
     """The token the earlier release gave each identifier of its stored list.
@@ -91,6 +92,18 @@ def legacy_generator_tokens(
     return carry.carried_tokens(prior_release(spark, root), generator=generator)
 
 
+def legacy_generator_tokens(spark: SparkSession, root: str, *, generator: Generator) -> DataFrame:
+    """This cycle's released identifiers with the first releases' tokens, checked against those issued.
+
+    Issued tokens that the generator does not reproduce are stored in a table of their own.
+    """
+    release = release_list(claims_run(spark, root).summary(), CLAIMS)
+    issued = ParquetFolder(spark, root).table("first_release_tokens")
+    tokens, missed = carry.check_issued_tokens(release, issued, generator)
+    tables.replace_table(missed, CLAIMS.table("issued_tokens_not_reproduced"))
+    return tokens
+
+
 def token_carry_consistency(spark: SparkSession, root: str, *, key: bytes) -> DataFrame:
     """This cycle's keyed tokens beside the tokens the earlier release stored, per identifier.
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idrelease.functions.tokens import tolerant_tokenizer
+from idrelease.session import checkpoint_dir
 
 STORED = "stored"
 GENERATED = "generated"
@@ -100,6 +101,39 @@ def carried_tokens(
     )
 
 
+def check_issued_tokens(
+    release: DataFrame, issued: DataFrame, generator: Callable[[str], str | None]
+) -> tuple[DataFrame, DataFrame]:
+    """Tokens of a generator for a release list, held against tokens issued earlier.
+
+    The first frame has ``(tin, vtin, status)`` for every released identifier:
+    ``unissued`` without a usable issued token, ``same`` when all of them equal
+    the generator's, else ``differs``.  A failed call gives a NULL token.  The
+    second has ``(tin, issued_vtin, vtin)`` for every issued token that the
+    generator does not reproduce, released now or not.  NULL and blank issued
+    tokens are not usable.  The generator runs once per identifier.
+    """
+    checkpoint_dir(release.sparkSession)
+    usable = issued.where(F.col("tin").isNotNull() & (F.trim("vtin") != "")).select("tin", "vtin").distinct()
+    known = release.select("tin", F.lit(True).alias("released"), F.lit(None).cast("string").alias("issued")).unionByName(
+        usable.select("tin", F.lit(False).alias("released"), F.col("vtin").alias("issued"))
+    )
+    checked = (
+        known.groupBy("tin")
+        .agg(F.max("released").alias("released"), F.min("issued").alias("low"), F.max("issued").alias("high"))
+        .withColumn("vtin", tolerant_tokenizer(generator)(F.col("tin")))
+        .checkpoint()
+    )
+    same = (F.col("low") == F.col("vtin")) & (F.col("high") == F.col("vtin"))
+    status = F.when(F.col("low").isNull(), "unissued").when(same, "same").otherwise("differs")
+    missed = (
+        usable.withColumnRenamed("vtin", "issued_vtin")
+        .join(checked.select("tin", "vtin"), "tin")
+        .where(~F.col("issued_vtin").eqNullSafe(F.col("vtin")))
+    )
+    return checked.where("released").select("tin", "vtin", status.alias("status")), missed
+
+
 def carry_summary(carried: DataFrame) -> DataFrame:
     """Count of identifiers per token source and how many stored tokens the generator matched."""
     return carried.groupBy("token_source").agg(

@@ -95,7 +95,7 @@ def test_summary_counts_agreement(prior):
 def test_one_row_per_identifier_over_tables(spark, small_root):
     from idrelease.jobs import second_step
 
-    df = second_step.legacy_generator_tokens(spark, small_root)
+    df = second_step.carried_release_tokens(spark, small_root)
     assert df.count() == df.select("tin").distinct().count()
     assert df.columns == ["tin", "vtin", "token_source", "generator_agrees"]
 
@@ -174,3 +174,20 @@ def test_carry_matches_brute_force(spark, rows, with_generator):
     generator = letter_generator if with_generator else None
     df = spark.createDataFrame([(t, v, 1) for t, v in rows], SCHEMA)
     assert as_dict(carried_tokens(df, generator=generator)) == brute_carry(rows, generator)
+
+
+def test_generator_is_held_against_every_issued_token(spark):
+    from idrelease.operators.carry import check_issued_tokens
+
+    def generator(tin: str) -> str:
+        if tin == "bad":
+            raise ValueError("made-up failure")
+        return "t" + tin
+
+    release = spark.createDataFrame([("a",), ("b",), ("c",), ("d",), ("bad",)], "tin string")
+    issued = [("a", "ta"), ("a", "ta"), ("a", None), ("b", "tb"), ("b", "x"), ("c", "  "), ("bad", "y"), ("gone", "z"), (None, "n")]
+    tokens, missed = check_issued_tokens(release, spark.createDataFrame(issued, "tin string, vtin string"), generator)
+    assert {tuple(r) for r in tokens.collect()} == {
+        ("a", "ta", "same"), ("b", "tb", "differs"), ("c", "tc", "unissued"), ("d", "td", "unissued"), ("bad", None, "differs"),
+    }
+    assert {tuple(r) for r in missed.collect()} == {("b", "x", "tb"), ("bad", "y", None), ("gone", "z", "tgone")}
