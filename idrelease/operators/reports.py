@@ -98,30 +98,22 @@ def with_position(
 ) -> DataFrame:
     """Number the rows 1, 2, 3 ... in the given total order, without a single-task window.
 
-    The frame is range-partitioned on the order and checkpointed, so the
-    partitioning is fixed; per-partition row counts (one number per
-    partition) give each partition its offset, and rows are numbered within
-    their own partition.  ``order`` must be a total order for the numbering
-    to be repeatable.
+    The frame is range-partitioned on the order and checkpointed, which fixes
+    its partitions.  Each row's place in its partition is then added to the
+    rows of the partitions before.  ``order`` must be a total order for the
+    numbering to be repeatable.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    part = F.spark_partition_id()
-    tagged = ranged.withColumn("_part", part)
-    sizes = {r["_part"]: r["n"] for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = {}, 0
-    for p in sorted(sizes):
-        offsets[p] = running
-        running += sizes[p]
-    if not offsets:
-        return tagged.drop("_part").withColumn(name, F.lit(None).cast("bigint")).select(
-            name, *df.columns
-        )
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    within = Window.partitionBy("_part").orderBy(*order)
-    numbered = tagged.withColumn(
-        name, (offset_map[F.col("_part")] + F.row_number().over(within)).cast("bigint")
-    )
-    return numbered.select(name, *[f"`{c}`" for c in df.columns])
+    # The id holds the partition above bit 33 and the place in it, from 0, below.
+    placed = ranged.withColumn("_at", F.monotonically_increasing_id())
+    part = F.shiftright("_at", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_before") + 1
+    # One row per partition.
+    numbered = placed.join(F.broadcast(offsets), part == F.col("_part"))
+    return numbered.select(place.alias(name), *[f"`{c}`" for c in df.columns])

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from idrelease.sources.catalog import catalog_from_schemas
@@ -31,23 +34,40 @@ class ParquetFolder:
     __call__ = table
 
 
+def _local_name(path: str) -> str:
+    """A file's address as Arrow takes it."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or scheme == "file":
+        return "/" + (rest if colon else path).lstrip("/")
+    return path.replace("s3a:", "s3:", 1)
+
+
+def _column_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted column names of each Parquet file, read from its footer alone."""
+    for batch in batches:
+        names = []
+        for path in batch["path"].to_pylist():
+            store, file = fs.FileSystem.from_uri(_local_name(path))
+            with store.open_input_file(file) as opened:
+                names.append(sorted(pq.read_schema(opened).names))
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.list_(pa.string()))], names=["names"])
+
+
 def folder_schema(spark: SparkSession, path: str):
     """Schema of a Parquet folder; raises naming the folder when its files disagree.
 
-    The schema Spark takes from one file is compared with the schema merged
-    over all files (footers are read in parallel by a Spark job); a conflict
-    in types, or any column missing from that file, is a disagreement.
+    Spark merges the schemas of all files, which fails where types conflict.
+    A merged schema hides columns that some files lack, so the tasks of a job
+    also compare the column names in the files' footers.
     """
     try:
         merged = spark.read.option("mergeSchema", "true").parquet(path).schema
     except Exception as exc:
         raise ValueError(f"files under {path} disagree on schema: {exc}") from exc
-    single = spark.read.option("mergeSchema", "false").parquet(path).schema
-    if [(f.name, f.dataType) for f in merged.fields] != [
-        (f.name, f.dataType) for f in single.fields
-    ]:
-        raise ValueError(f"files under {path} disagree on schema")
-    return single
+    files = spark.read.format("binaryFile").load(path).select("path")
+    if files.mapInArrow(_column_names, "names array<string>").distinct().limit(2).count() > 1:
+        raise ValueError(f"files under {path} disagree on schema: some lack columns that others have")
+    return merged
 
 
 def catalog_from_files(

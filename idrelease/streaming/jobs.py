@@ -2,9 +2,8 @@
 
 Each job streams the three claims extracts from their Parquet folders until
 everything available has been processed, then returns the stored result.
-A fresh stream folder (checkpoint and change logs) is used per call; to
-resume a stopped stream, call :func:`start_release_stream` with the same
-:class:`StreamPaths`.
+Each call starts a new stream; to resume a stopped one, call
+:func:`start_release_stream` with the same :class:`StreamTables`.
 """
 
 from __future__ import annotations
@@ -16,24 +15,22 @@ from idrelease.jobs.common import CLAIMS, CLAIMS_TIN_COLUMNS
 from idrelease.sources.files import ParquetFolder
 from idrelease.sources.stack import group_pairs
 from idrelease.streaming.release import (
-    StreamPaths,
+    StreamTables,
     start_release_stream,
-    stored_release,
-    stored_summary,
-    stored_tokens,
+    stored,
     stream_sources,
 )
 
 
-def _run(spark: SparkSession, root: str, name: str, *, key: bytes | None = None) -> StreamPaths:
+def _run(spark: SparkSession, root: str, name: str, *, key: bytes | None = None) -> StreamTables:
     folder = ParquetFolder(spark, root)
-    tables = {t: (folder.path(t), cols) for t, cols in group_pairs(CLAIMS_TIN_COLUMNS).items()}
-    paths = StreamPaths.fresh(spark, name)
+    extracts = {t: (folder.path(t), cols) for t, cols in group_pairs(CLAIMS_TIN_COLUMNS).items()}
+    tables = StreamTables.fresh(spark, CLAIMS.table(name))
     tokenizer = hmac_tokenizer(key, width=CLAIMS.token_width) if key is not None else None
     query = start_release_stream(
         spark,
-        stream_sources(spark, tables),
-        paths,
+        stream_sources(spark, extracts),
+        tables,
         carry=CLAIMS.carry,
         threshold=CLAIMS.threshold,
         sentinels=CLAIMS.sentinels,
@@ -42,19 +39,19 @@ def _run(spark: SparkSession, root: str, name: str, *, key: bytes | None = None)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return paths
+    return tables
 
 
 def stream_tin_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-identifier exact distinct counts kept current by a stream."""
-    return stored_summary(spark, _run(spark, root, "tin_summary"))
+    return stored(spark, _run(spark, root, "streamed_counts").summary)
 
 
 def stream_release_list(spark: SparkSession, root: str) -> DataFrame:
     """The release list kept current by a stream."""
-    return stored_release(spark, _run(spark, root, "release_list"))
+    return stored(spark, _run(spark, root, "streamed_list").release)
 
 
 def stream_token_list(spark: SparkSession, root: str, *, key: bytes) -> DataFrame:
     """The release list with tokens issued once per identifier by a stream."""
-    return stored_tokens(spark, _run(spark, root, "token_list", key=key))
+    return stored(spark, _run(spark, root, "streamed_list", key=key).tokens)

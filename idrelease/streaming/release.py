@@ -8,11 +8,10 @@ counts per identifier), and the state is checkpointed with the query, so a
 restart resumes from saved progress without counting a row twice.  No
 watermark is set: a late row, however late, still counts.
 
-Each micro-batch appends the identifiers whose counts changed to change
-logs.  Counts only grow, so the current value of an identifier is the largest
-value logged for it; replaying a batch after a failure appends the same
-values again and changes nothing.  The same holds for the release log, and
-tokens are issued only to identifiers that have none yet.
+After each micro-batch the stored summary, release list and token table are
+replaced by new versions with one row per identifier.  Counts only grow, so of
+two counts the larger is the later, and replaying a batch after a failure
+changes nothing.  An identifier keeps the first token it was given.
 """
 
 from __future__ import annotations
@@ -21,44 +20,46 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from idrelease.functions.tokens import Tokenizer
+from idrelease.functions.tokens import Tokenizer, fill_token
 from idrelease.operators.disclosure import release_flag
 from idrelease.session import storage_root
 from idrelease.sources.stack import SourceTable, stack_sources
+from idrelease.sources.tables import replace_table
 
 _BENE, _CLAIM, _MARK = "b", "c", "t"
 
 
 @dataclass(frozen=True)
-class StreamPaths:
-    """Folders of one release stream: its checkpoint and its three change logs."""
+class StreamTables:
+    """Where a release stream keeps its progress, and the tables it keeps current.
 
-    root: str
+    The tables' names begin with ``prefix``, which may name a database.  They
+    must outlive the session for a stream to resume in another one.
+    """
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
+    checkpoint: str
+    prefix: str
 
     @property
-    def summary_log(self) -> str:
-        return f"{self.root}/summary_log"
+    def summary(self) -> str:
+        return f"{self.prefix}_summary"
 
     @property
-    def release_log(self) -> str:
-        return f"{self.root}/release_log"
+    def release(self) -> str:
+        return f"{self.prefix}_release"
 
     @property
-    def token_log(self) -> str:
-        return f"{self.root}/token_log"
+    def tokens(self) -> str:
+        return f"{self.prefix}_tokens"
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str) -> "StreamPaths":
-        return cls(f"{storage_root(spark)}/streams/{name}/{uuid.uuid4().hex}")
+    def fresh(cls, spark: SparkSession, prefix: str) -> "StreamTables":
+        """A stream that starts from the first file; its first batch replaces earlier tables."""
+        return cls(f"{storage_root(spark)}/streams/{prefix}/{uuid.uuid4().hex}", prefix)
 
 
 def stream_sources(
@@ -119,15 +120,19 @@ def running_counts(
     )
 
 
-def current_counts(log: DataFrame, id_column: str, count_columns: Sequence[str]) -> DataFrame:
-    """The latest counts per identifier in a change log: the largest, since counts only grow."""
-    return log.groupBy(id_column).agg(*[F.max(c).alias(c) for c in count_columns])
+def _with_tokens(release: DataFrame, issued: DataFrame | None, tokenizer: Tokenizer, id_column: str, token: str):
+    """``release`` with the tokens already issued, and new ones for the other identifiers."""
+    if issued is None:
+        return fill_token(release, tokenizer, id_column=id_column, token_column=token)
+    issued = issued.select(id_column, token)
+    new = fill_token(release.join(issued, id_column, "left_anti"), tokenizer, id_column=id_column, token_column=token)
+    return release.join(issued, id_column).select(*new.columns).unionByName(new)
 
 
 def start_release_stream(
     spark: SparkSession,
     sources: list[SourceTable],
-    paths: StreamPaths,
+    tables: StreamTables,
     *,
     id_column: str = "tin",
     carry: Sequence[str] = ("bene_id", "clm_id"),
@@ -138,39 +143,31 @@ def start_release_stream(
     available_now: bool = True,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream that keeps the summary, release and token logs current.
+    """Start the stream that keeps the summary, the release list and, with ``tokenizer``, the tokens current.
 
-    Restarting with the same ``paths`` resumes from the checkpoint.
+    Restarting with the same ``tables`` resumes from the checkpoint.
     """
     records = stack_sources(sources, tuple(carry), alias=id_column)
     counts = running_counts(records, id_column=id_column, carry=carry)
     count_columns = ["cnt_" + c for c in carry]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(id_column, *count_columns).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        ).persist()
-        try:
-            changed.write.mode("append").parquet(paths.summary_log)
-            keep = release_flag(
-                F.col(count_columns[0]), F.col(id_column), threshold, tuple(sentinels)
-            )
-            newly = changed.where(keep)
-            newly.write.mode("append").parquet(paths.release_log)
-            if tokenizer is not None:
-                issued = _read_log(spark, paths.token_log)
-                fresh = newly.select(id_column)
-                if issued is not None:
-                    fresh = fresh.join(issued.select(id_column), id_column, "left_anti")
-                fresh.select(
-                    id_column, tokenizer(F.col(id_column)).alias(token_column)
-                ).write.mode("append").parquet(paths.token_log)
-        finally:
-            changed.unpersist()
+        session = batch.sparkSession
+        # The first batch starts the tables; later ones must find them.
+        earlier = session.table if batch_id else lambda name: None
+        changed, known = batch.select(id_column, *count_columns), earlier(tables.summary)
+        rows = changed if known is None else known.unionByName(changed)
+        latest = rows.groupBy(id_column).agg(*[F.max(c).alias(c) for c in count_columns])
+        summary = replace_table(latest, tables.summary)
+        keep = release_flag(F.col(count_columns[0]), F.col(id_column), threshold, tuple(sentinels))
+        release = replace_table(summary.where(keep), tables.release)
+        if tokenizer is not None:
+            issued = earlier(tables.tokens)
+            replace_table(_with_tokens(release, issued, tokenizer, id_column, token_column), tables.tokens)
 
     writer = (
         counts.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
+        .option("checkpointLocation", tables.checkpoint)
         .foreachBatch(merge)
     )
     if query_name:
@@ -179,47 +176,7 @@ def start_release_stream(
     return writer.start()
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    """The log at ``path``, or None before its first write; any other failure is raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def stored_summary(
-    spark: SparkSession,
-    paths: StreamPaths,
-    *,
-    id_column: str = "tin",
-    count_columns: Sequence[str] = ("cnt_bene_id", "cnt_clm_id"),
-) -> DataFrame:
-    """Current per-identifier counts from the summary log."""
-    return current_counts(spark.read.parquet(paths.summary_log), id_column, count_columns)
-
-
-def stored_release(
-    spark: SparkSession,
-    paths: StreamPaths,
-    *,
-    id_column: str = "tin",
-    count_columns: Sequence[str] = ("cnt_bene_id", "cnt_clm_id"),
-) -> DataFrame:
-    """Current release list from the release log; an identifier once released stays."""
-    return current_counts(spark.read.parquet(paths.release_log), id_column, count_columns)
-
-
-def stored_tokens(
-    spark: SparkSession,
-    paths: StreamPaths,
-    *,
-    id_column: str = "tin",
-    token_column: str = "vtin",
-    count_columns: Sequence[str] = ("cnt_bene_id", "cnt_clm_id"),
-) -> DataFrame:
-    """Current release list with the token issued to each identifier."""
-    release = stored_release(spark, paths, id_column=id_column, count_columns=count_columns)
-    tokens = spark.read.parquet(paths.token_log).dropDuplicates([id_column])
-    return release.join(tokens, id_column).select(id_column, token_column, *count_columns)
+def stored(spark: SparkSession, name: str) -> DataFrame:
+    """One of the stream's tables as its last batch left it."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

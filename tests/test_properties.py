@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from idrelease.operators.counts import distinct_counts
 from idrelease.operators.disclosure import released, threshold_sweep
-from idrelease.operators.reports import coverage
+from idrelease.operators.reports import coverage, with_position
 from idrelease.sources.files import catalog_from_files, folder_schema
 from idrelease.jobs.common import timed_records
 from oracle import rows_of
@@ -70,3 +72,18 @@ def test_rerun_gives_the_same_tables(spark, small_root):
     first = rows_of(first_step.build_release_list(spark, small_root))
     second = rows_of(first_step.build_release_list(spark, small_root))
     assert first == second and first
+
+
+@pytest.mark.parametrize("order", [("a", "b"), ("b", "a")])
+def test_a_column_missing_from_one_file_is_found_in_either_order(spark, tmp_path, order):
+    for name, columns in zip(order, (["x"], ["x", "y"])):
+        pq.write_table(pa.table({c: [1] for c in columns}), tmp_path / f"{name}.parquet")
+    with pytest.raises(ValueError, match=str(tmp_path)):
+        folder_schema(spark, str(tmp_path))
+
+
+def test_positions_have_no_gaps_over_many_partitions(spark):
+    rows = spark.range(0, 1000).selectExpr("id * 7919 % 1000 AS id").repartition(5)
+    numbered = with_position(rows, [F.col("id").desc()], partitions=7)
+    assert sorted(tuple(r) for r in numbered.collect()) == [(i + 1, 999 - i) for i in range(1000)]
+    assert with_position(rows.limit(0), [F.col("id")]).count() == 0

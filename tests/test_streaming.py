@@ -6,17 +6,16 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from idrelease.functions.tokens import hmac_tokenizer, token_value
 from idrelease.jobs import first_step
 from idrelease.streaming.release import (
-    StreamPaths,
+    StreamTables,
     exact_glob,
     start_release_stream,
-    stored_release,
-    stored_summary,
-    stored_tokens,
+    stored,
     stream_sources,
 )
 from oracle import rows_of, sql_rows
@@ -46,40 +45,47 @@ def test_stream_resumes_without_double_counting(spark, small_root):
         dest = os.path.join(scratch, table)
         _split_into_files(spark, os.path.join(small_root, f"{table}.parquet"), dest, 3)
         tables[table] = (dest, cols)
-    paths = StreamPaths(os.path.join(scratch, "run"))
+    kept = StreamTables(os.path.join(scratch, "run"), "idrelease.resumed")
 
     def start():
         return start_release_stream(
-            spark, stream_sources(spark, tables, max_files_per_trigger=1), paths,
+            spark, stream_sources(spark, tables, max_files_per_trigger=1), kept,
             tokenizer=hmac_tokenizer(KEY), available_now=False,
         )
 
     first = start()
-    first.processAllAvailable()
+    while first.lastProgress is None:
+        first.awaitTermination(0.2)
     first.stop()
-    # A second run over the same checkpoint finds nothing new.
+    partial = stored(spark, kept.summary)
+    whole = sql_rows(small_root, first_step.DISTINCT_COUNTS_SQL)
+    assert 0 < partial.agg(F.sum("cnt_clm_id")).first()[0] < sum(row[2] for row in whole)
+    early = {r["tin"]: r["vtin"] for r in stored(spark, kept.tokens).collect()}
+
     second = start()
     second.processAllAvailable()
     second.stop()
-
-    summary = stored_summary(spark, paths)
-    assert rows_of(summary) == sql_rows(small_root, first_step.DISTINCT_COUNTS_SQL)
-    assert rows_of(stored_release(spark, paths)) == sql_rows(
-        small_root, first_step.RELEASED_COUNTS_SQL
-    )
-    tokens = stored_tokens(spark, paths).collect()
-    assert len({r["tin"] for r in tokens}) == len(tokens)
+    assert rows_of(stored(spark, kept.summary)) == whole
+    assert rows_of(stored(spark, kept.release)) == sql_rows(small_root, first_step.RELEASED_COUNTS_SQL)
+    tokens = stored(spark, kept.tokens).collect()
+    assert len({r["tin"] for r in tokens}) == len(tokens) == len(rows_of(stored(spark, kept.release)))
     assert all(r["vtin"] == token_value(KEY, r["tin"]) for r in tokens)
-    issued = spark.read.parquet(paths.token_log)
-    assert issued.count() == issued.select("tin").distinct().count()
+    assert early.items() <= {r["tin"]: r["vtin"] for r in tokens}.items()
 
 
-def test_a_damaged_token_log_is_not_taken_for_a_missing_one(spark, tmp_path):
-    from idrelease.streaming.release import _read_log
-
-    assert _read_log(spark, f"{tmp_path}/none") is None
-    (tmp_path / "log").mkdir()
-    # Made-up bytes in place of a Parquet file.
-    (tmp_path / "log" / "part-0.parquet").write_bytes(b"not a table" * 9)
-    with pytest.raises(Exception, match="(?i)footer|parquet"):
-        _read_log(spark, f"{tmp_path}/log")
+def test_a_resumed_stream_that_lost_its_tables_fails(spark, small_root):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    claims = os.path.join(scratch, "claims")
+    _split_into_files(spark, os.path.join(small_root, "carrier_claim_lines.parquet"), claims, 2)
+    kept = StreamTables(os.path.join(scratch, "run"), "idrelease.lost")
+
+    def run():
+        sources = stream_sources(spark, {"carrier_claim_lines": (claims, ("tax_num",))})
+        query = start_release_stream(spark, sources, kept)
+        query.awaitTermination()
+
+    run()
+    spark.sql(f"DROP TABLE {kept.summary}")
+    _split_into_files(spark, os.path.join(small_root, "carrier_claim_lines.parquet"), claims, 1)
+    with pytest.raises(StreamingQueryException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        run()
