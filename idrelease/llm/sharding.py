@@ -79,20 +79,30 @@ def placement(counts: DataFrame, owners: DataFrame, shards: int) -> DataFrame:
         .withColumn("turn", F.struct(F.col("position") <= F.col("start"), "position"))
     )
     around = Window.orderBy("turn")
-    loads = stored(loads.select("position", "shard", "stay", "leave", "free", _before(around, "leave").alias("leavers"), _before(around, "free").alias("places")))
+    loads = stored(
+        loads.select(
+            "position",
+            "shard",
+            "stay",
+            "leave",
+            "free",
+            _before(around, "leave").alias("leavers"),
+            _before(around, "free").alias("places"),
+            F.sum("leave").over(everything).alias("all"),
+        )
+    )
     leaving = loads.where("leave > 0").select(
-        F.col("leavers").alias("at"), F.struct("position", "stay", "leavers").alias("source"), F.lit(None).cast("int").alias("to")
+        F.col("leavers").alias("at"), F.struct("position", "stay", "leavers").alias("source"), F.lit(None).cast("int").alias("to"), "all"
     )
     free = loads.where("free > 0").select(
-        F.col("places").alias("at"), F.lit(None).cast(leaving.schema["source"].dataType).alias("source"), F.col("shard").alias("to")
+        F.col("places").alias("at"), F.lit(None).cast(leaving.schema["source"].dataType).alias("source"), F.col("shard").alias("to"), "all"
     )
     so_far = Window.orderBy("at")
     last = F.lead("at").over(so_far)
     moved = (
         leaving.unionByName(free)
         .groupBy("at")
-        .agg(F.max("source").alias("source"), F.max("to").alias("to"))
-        .crossJoin(loads.agg(F.sum("leave").alias("all")))
+        .agg(F.max("source").alias("source"), F.max("to").alias("to"), F.max("all").alias("all"))
         .select(
             "at",
             F.coalesce(last, "all").alias("end"),
