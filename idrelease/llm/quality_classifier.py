@@ -46,9 +46,14 @@ def held_out() -> Column:
 
 
 def ngrams(text: str | None) -> np.ndarray:
-    """The weight numbers of a text's words and word pairs, repeats included."""
+    """The weight numbers of a text's words and word pairs, repeats included.
+
+    A word said twice in a row is one and the same pair for all words, so that
+    stuttering is known also in words that training never saw.
+    """
     words = np.array([zlib.crc32(word) for word in TOKEN.findall((text or "").lower().encode())], np.uint64)
     pairs = (words[:-1] * np.uint64(0x9E3779B1) + words[1:]) >> np.uint64(7)
+    pairs[words[1:] == words[:-1]] = 0
     return (np.concatenate([words, pairs]) % np.uint64(WEIGHTS)).astype(np.int32)
 
 

@@ -239,6 +239,18 @@ def test_classifier_is_right_on_documents_it_has_not_seen(spark):
     assert docs.select(F.min(score_quality("text", unlabelled))).first()[0] > 0.99
 
 
+def test_stuttering_is_known_in_words_that_training_never_saw(spark):
+    # Made-up texts: every third one says each word five times.
+    rng = random.Random(2)
+    texts = [rng.sample([f"w{k}" for k in range(300)], 30) for _ in range(300)]
+    rows = [(i, " ".join(w for w in t for _ in range(1 if i % 3 else 5)), int(i % 3 != 0)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = train_quality(docs.drop("quality"), docs.select("doc_id", "quality"))
+    new = spark.createDataFrame([("x x x x y y y y z z z z " * 5,), (" ".join(f"n{k}" for k in range(60)),)], "text string")
+    stutter, plain = [r[0] for r in new.select(score_quality("text", model)).collect()]
+    assert stutter < 0.5 < 0.7 < plain
+
+
 OPERATORS = {
     "rules": lambda d: quality_rules.judge_documents(d, d.select("doc_id", F.lit(1).alias("quality")).distinct()),
     "lines": line_dedup.dedup_lines,
