@@ -14,7 +14,8 @@ from idrelease.llm.packing import pack_documents
 from idrelease.llm.quality_classifier import score_quality, train_quality
 from idrelease.llm.simhash import near_duplicates
 from idrelease.llm.source_mix import mix_sources
-from idrelease.llm.storage import stored
+from idrelease.llm.storage import numbered, stored
+from idrelease.llm.text import free_names
 
 #: Documents that score less are rejected.
 GOOD = 0.7
@@ -41,10 +42,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often as the mix of sources takes them."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    times = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("time")
-    return docs.join(copies.hint("merge"), "doc_id").select(*docs.columns, times).select(*docs.columns)
+    """The documents as often as the mix of sources takes them.
+
+    Each row has its own number of copies, also where doc_id is null or repeated.
+    """
+    row, version, copies = free_names(docs, "row", "version", "copies")
+    rows = numbered(docs, row)
+    mixed = mix_sources(rows.withColumn(version, F.xxhash64("text")), carry=[version, row])
+    taken = mixed.where("copies > 0").select(row, F.col("copies").alias(copies))
+    times = F.explode(F.sequence(F.lit(1), F.col(copies)))
+    return rows.join(taken.hint("merge"), row).select(*docs.columns, times.alias(copies)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

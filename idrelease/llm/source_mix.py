@@ -64,21 +64,24 @@ def mix_sources(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 7,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """``(doc_id, source, size, source_size, target, copies)``, a row for each document.
+    """``(doc_id, source, size, source_size, target, copies, *carry)``, a row for each document.
 
     ``size`` counts words; a null or empty text has none and is never copied.
     ``copies`` is 0 or more and at most ``most`` rounded up.  Reruns with one
     ``seed`` agree.  Rows repeated whole count as documents of their own.  No
-    documents give no rows.
+    documents give no rows.  ``carry`` names further columns to hand through;
+    they also order documents of one size and doc_id.
     """
     # Stored, so that the texts are read once.
-    sized = stored(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))
+    size = F.size(words(F.col("text"))).cast("long").alias("size")
+    sized = stored(docs.select("doc_id", "source", size, *carry))
     targets = source_targets(sized, weights=weights, share=share, most=most)
     placed = running(
         sized.withColumn("one", F.when(F.col("size") > 0, 1).otherwise(0).cast("long")),
         ["source"],
-        ["size", "doc_id"],
+        ["size", "doc_id", *carry],
         sums={"place": "one"},
     )
     # Whole numbers keep a stretch of two copies from crossing a third boundary.
@@ -96,5 +99,6 @@ def mix_sources(
             "source_size",
             "target",
             F.when(F.col("size") > 0, crossed).otherwise(0).cast("long").alias("copies"),
+            *carry,
         )
     )

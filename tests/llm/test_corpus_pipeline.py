@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import corpus_pipeline
+from idrelease.llm.source_mix import mix_sources
 from idrelease.llm.storage import stored
 
 
@@ -19,3 +21,12 @@ def test_every_stage_hands_on_documents(spark):
     assert counts[0] > counts[1] > counts[2] >= counts[3] > 0
     packed = corpus_pipeline.pack(spark, docs, root)
     assert packed.where("start = 0").count() == docs.count()
+
+
+def test_mix_repeats_each_row_by_its_own_count(spark):
+    # Made-up texts of sizes that tell them apart, most without an id or with one that others have.
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, "w " * (i + 1), f"s{i % 2}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = {r["size"]: r["copies"] for r in mix_sources(docs).collect() if r["copies"]}
+    got = Counter(len(r["text"].split()) for r in corpus_pipeline.mix(spark, docs, "").collect())
+    assert got == want
