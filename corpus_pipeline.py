@@ -35,10 +35,21 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one of the smallest doc_id."""
-    groups = near_duplicates(docs, shingle=3, radius=2)
-    copies = stored(groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct())
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, the one of the smallest doc_id (null last).
+
+    Rows are judged one by one, also where doc_id is null or repeated.
+    """
+    row, version = free_names(docs, "row", "version")
+    rows = numbered(docs, row)
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle=3, radius=2)
+    named = rows.select(row, F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text").alias(version), row).alias("rank"))
+    first = (
+        groups.join(named.hint("merge"), groups["doc_id"] == named[row])
+        .groupBy("component_id")
+        .agg(F.min("rank").alias("rank"))
+        .select(F.col(f"rank.{row}").alias(row))
+    )
+    return rows.join(stored(first).hint("merge"), row, "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

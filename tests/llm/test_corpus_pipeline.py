@@ -30,3 +30,12 @@ def test_mix_repeats_each_row_by_its_own_count(spark):
     want = {r["size"]: r["copies"] for r in mix_sources(docs).collect() if r["copies"]}
     got = Counter(len(r["text"].split()) for r in corpus_pipeline.mix(spark, docs, "").collect())
     assert got == want
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    # Made-up texts: an id that stands for a copy and for a text of its own, a row repeated whole, copies without an id.
+    copied, alone, nameless = ("".join(f"{c}{i} " for i in range(40)) for c in "abc")
+    rows = [(1, copied), (2, copied), (2, alone), (2, alone), (None, nameless), (None, nameless), (None, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert Counter(map(tuple, left)) == Counter([(1, copied), (2, alone), (None, nameless)])
