@@ -46,7 +46,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     the host or a domain above it, from the moment an interval begins and no
     longer when it ends.  A capture is allowed unless it is blocked and no
     entry allows it.  Without a host or a fetch time no entry applies.  Rows
-    repeated whole give one row.
+    repeated whole give one row.  Captures without a capture_id are judged like
+    others and told apart by host and time.
 
     Entries and captures are laid out by domain and time, and running counts
     say how many intervals are open at each capture.  So no capture meets more
@@ -61,24 +62,27 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         )
     )
     hosted = captures.select("capture_id", host_of(F.col("url")).alias("host"), "fetched")
-    domains = hosted.select("capture_id", F.col("fetched").alias("at"), F.explode(parent_domains(F.col("host"))).alias("domain"))
+    hosted = hosted.distinct().withColumn("visit", F.xxhash64("host", "fetched"))
+    domains = hosted.select(
+        "capture_id", "visit", F.col("fetched").alias("at"), F.explode(parent_domains(F.col("host"))).alias("domain")
+    )
     nothing = F.lit(0).cast("long")
     timeline = (
         turns.groupBy("domain", "at")
         .agg(F.sum("block").alias("block"), F.sum("allow").alias("allow"))
-        .select("domain", "at", F.lit(None).cast("long").alias("capture_id"), "block", "allow")
+        .withColumns({"capture_id": F.lit(None).cast("long"), "visit": F.lit(None).cast("long")})
         .unionByName(domains.where(F.col("at").isNotNull()).withColumns({"block": nothing, "allow": nothing}))
     )
-    # A null capture_id sorts first, so what begins or ends at a time counts for captures of that time.
-    counted = running(timeline, ["domain"], ["at", "capture_id"], sums={"blocks": "block", "allows": "allow"})
+    # List entries have no visit and sort first, so what begins or ends at a time counts for captures of that time.
+    counted = running(timeline, ["domain"], ["at", "visit", "capture_id"], sums={"blocks": "block", "allows": "allow"})
     found = (
-        counted.where(F.col("capture_id").isNotNull() & ((F.col("blocks") > 0) | (F.col("allows") > 0)))
-        .groupBy("capture_id")
+        counted.where(F.col("visit").isNotNull() & ((F.col("blocks") > 0) | (F.col("allows") > 0)))
+        .groupBy(F.col("capture_id").alias("id"), F.col("visit").alias("seen"))
         .agg(F.sum("blocks").alias("blocks"), F.sum("allows").alias("allows"))
     )
     return (
-        hosted.distinct()
-        .join(found, "capture_id", "left")
+        hosted.join(found, F.col("capture_id").eqNullSafe(F.col("id")) & (F.col("visit") == F.col("seen")), "left")
+        .drop("id", "visit", "seen")
         .fillna(0, ["blocks", "allows"])
         .withColumn("allowed", (F.col("blocks") == 0) | (F.col("allows") > 0))
     )

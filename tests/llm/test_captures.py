@@ -89,3 +89,11 @@ def test_lists_apply_as_of_the_fetch(spark):
     assert got == want
     assert filter_captures(fetched.limit(0), listed).count() == 0
     assert filter_captures(fetched, listed.limit(0)).where("allowed").count() == len(captures)
+
+
+def test_captures_without_an_id_are_blocked_too(spark):
+    listed = spark.createDataFrame([("l", "block", "a.org", at(1), True)], "list string, kind string, domain string, changed timestamp, listed boolean")
+    rows = [(None, "http://a.org/", at(1)), (None, "http://x.a.org/", at(2)), (None, "http://b.org/", at(2)), (1, "http://a.org/", at(0))]
+    captures = spark.createDataFrame([*rows, rows[0]], "capture_id long, url string, fetched timestamp")
+    got = sorted((r["host"], r["blocks"], r["allowed"]) for r in filter_captures(captures, listed).collect())
+    assert got == [("a.org", 0, True), ("a.org", 1, False), ("b.org", 0, True), ("x.a.org", 1, False)]
