@@ -1,93 +1,172 @@
-"""Removal of passages that repeat across a corpus, found by windows of three lines.
+"""Removal of passages that repeat across a corpus, found by windows of sentences and lines.
 
-Every three consecutive lines form a window, so a repeated passage of n lines
-shows as n - 2 overlapping repeated windows.  The first occurrence of a window
-in the corpus stays.  Each later one covers its three lines; the covered lines
-of a document are merged and cut out together.
+Lines are cut at sentence ends.  From each sentence on, and up to each one, the
+fewest whole sentences that have 20 words form a window, so that windows cover
+every repeated run of sentences that has as many, within a line or across
+several.  Three lines of fewer words form a window too, and so does a shorter
+text as a whole.  The first occurrence of a window in the corpus stays.  Each
+later one covers its sentences, and these are cut out together.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idrelease.llm.storage import stored
 from idrelease.llm.text import free_names
 
-#: Lines in a window.
-WINDOW = 3
+#: Words in a window of sentences; fewer often meet by chance.
+WORDS = 20
+
+#: Lines in a window of fewer words.
+LINES = 3
+
+#: Where a sentence ends within a line.
+END = re.compile(r"[.!?][ \t]+|[。！？]+")
+
+#: What is not compared around a sentence.
+BLANK = " \t\n\v\f\r"
+
+#: Windows handed on at a time.
+CHUNK = 65_536
+
+
+def sentences(text: str) -> list[list[str]]:
+    """The sentences of each line, with the blanks behind them."""
+    lines = []
+    for line in text.split("\n"):
+        ends = [m.end() for m in END.finditer(line)]
+        lines.append([line[a:b] for a, b in zip([0, *ends], [*ends, len(line)]) if a < b])
+    return lines
+
+
+def windows(text: str) -> list[tuple[int, int, bytes]]:
+    """``(start, stop, name)`` of each window: its range of sentence numbers and a 128-bit hash."""
+    numbers, filled, begins, number = [], [], [], 0
+    for line in sentences(text):
+        begin = len(filled)
+        for number, sentence in enumerate(line, number):
+            if sentence := sentence.strip(BLANK):
+                numbers.append(number)
+                filled.append(sentence)
+        number += bool(line)
+        if len(filled) > begin:
+            begins.append(begin)
+    total = len(filled)
+    sums = [0, *accumulate(len(sentence.split()) or 1 for sentence in filled)]
+    spans = {(i, bisect_left(sums, sums[i] + WORDS)) for i in range(bisect_right(sums, sums[-1] - WORDS))}
+    spans |= {(bisect_right(sums, sums[i] - WORDS) - 1, i) for i in range(bisect_left(sums, WORDS), total + 1)}
+    named = [(i, j, "") for i, j in spans]
+    if len(begins) >= LINES:
+        short = zip(begins, [*begins[LINES:], total])
+        named += [(i, j, "lines\n") for i, j in short if sums[j] - sums[i] < WORDS]
+    elif 0 < sums[-1] < WORDS:
+        named.append((0, total, "text\n"))
+    name = xxhash.xxh3_128_digest
+    return [(numbers[i], numbers[j - 1] + 1, name(kind + "\n".join(filled[i:j]))) for i, j, kind in named]
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """A row for each window: where it is, its lines' numbers and its two 64-bit hashes.
+    """``(doc_id, version, start, stop, name, check)``, a row for each window; ``version`` is the text's hash."""
 
-    The hashes name the window together, so its text need not travel.
-    """
-    numbered = F.transform(
-        F.split("text", "\n"),
-        lambda line, at: F.struct(
-            at.alias("at"), F.btrim(line, F.lit(" \t\n\v\f\r")).alias("line")
-        ),
-    )
-    filled = docs.select(
-        "doc_id", F.xxhash64("text").alias("version"), F.filter(numbered, lambda x: x["line"] != "").alias("lines")
-    )
-    window = F.transform("lines", lambda x, i: F.slice("lines", i + 1, WINDOW))
-    return (
-        filled.where(F.size("lines") >= WINDOW)
-        .select("doc_id", "version", F.explode(window).alias("window"))
-        .where(F.size("window") == WINDOW)
-        .select(
-            F.struct("doc_id", "version", F.col("window.at")[0].alias("at")).alias("place"),
-            F.col("window.at").alias("covers"),
-            F.xxhash64("window.line").alias("name"),
-            F.xxhash64(F.lit(WINDOW), "window.line").alias("check"),
-        )
-    )
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, starts, stops, names = [], [], [], []
+
+            def taken() -> pa.RecordBatch:
+                halves = np.frombuffer(b"".join(names), "<i8").reshape(-1, 2)
+                columns = [*batch.select(["doc_id", "version"]).take(pa.array(rows, pa.int64())).columns]
+                columns += [pa.array(starts, pa.int32()), pa.array(stops, pa.int32())]
+                columns += [pa.array(halves[:, 0]), pa.array(halves[:, 1])]
+                return pa.RecordBatch.from_arrays(columns, names=["doc_id", "version", "start", "stop", "name", "check"])
 
+            for row, text in enumerate(batch["text"]):
+                if own := windows(text.as_py()):
+                    rows += [row] * len(own)
+                    for column, values in zip((starts, stops, names), zip(*own)):
+                        column += values
+                if len(rows) >= CHUNK:
+                    yield taken()
+                    rows, starts, stops, names = [], [], [], []
+            yield taken()
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, version, covered)``: the line numbers that later occurrences of windows cover.
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("version"), "text")
+    schema = f"doc_id {kind}, version long, start int, stop int, name long, check long"
+    return texts.mapInArrow(found, schema)
 
-    Only documents that lose lines appear; ``version`` is the text's hash.
+
+def repeated_sentences(docs: DataFrame) -> DataFrame:
+    """``(doc_id, version, covered)``: the ranges of sentences that later occurrences of windows cover.
+
+    Only documents that lose text appear; ``version`` is the text's hash.
     """
-    windows = _windows(docs)
+    place = F.struct("doc_id", "version", "start")
+    every = _windows(docs)
+    # Most windows occur once.  Half a hash tells so, and their places need not be compared.
+    again = every.groupBy("name").count().where(F.col("count") > 1)
+    found = stored(every.join(again.repartition("name", "count").hint("merge"), "name", "left_semi"))
     repeated = (
-        windows.groupBy("name", "check")
-        .agg(F.min("place").alias("first"), F.count("*").alias("times"))
+        found.groupBy("name", "check")
+        .agg(F.min(place).alias("first"), F.count("*").alias("times"))
         .where(F.col("times") > 1)
         # Dealt out anew, so that the join is split where one passage is very common.
         .repartition("name", "check", "first")
     )
     return (
-        windows.join(repeated, ["name", "check"])
-        .where(F.col("place") != F.col("first"))
-        .groupBy("place.doc_id", "place.version")
-        .agg(F.array_distinct(F.flatten(F.collect_list("covers"))).alias("covered"))
+        found.join(repeated, ["name", "check"])
+        .where(place != F.col("first"))
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set(F.struct("start", "stop")).alias("covered"))
     )
 
 
+def without(text: str | None, covered: list | None) -> tuple[str, int] | None:
+    """``text`` without the covered ranges of sentences, and how many lines lost any."""
+    if text is None:
+        return None
+    gone = {i for start, stop in covered for i in range(start, stop)}
+    kept, touched, number = [], 0, 0
+    for line in sentences(text):
+        left = [sentence for i, sentence in enumerate(line, number) if i not in gone]
+        number += len(line)
+        touched += len(left) < len(line)
+        if len(left) == len(line) or "".join(left).strip(BLANK):
+            kept.append("".join(left))
+    return "\n".join(kept), touched
+
+
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_lines`` (long).
 
-    Lines are compared without outer white space, and blank lines between them
-    are passed over.  The first occurrence is the one of the smallest doc_id
-    (null first), then the topmost.  A text of fewer than three filled lines
-    loses nothing, and neither does a null text.  Rows repeated whole are one
-    document and keep the same lines.  A text that loses every line becomes
-    empty.  An earlier column ``removed_lines`` is replaced.
+    A passage is a run of whole sentences of 20 words or more, three lines, or
+    a whole text.  Of one that begins or ends within a sentence, that sentence
+    stays.  Sentences are compared without outer white space, and blank lines
+    between them are passed over.  The first occurrence is the one of the
+    smallest doc_id (null first), then the topmost.  ``removed_lines`` counts
+    the lines that lose text, in part or whole.  A null text loses nothing.
+    Rows repeated whole are one document and keep the same lines.  A text that
+    loses every line becomes empty.  An earlier column ``removed_lines`` is
+    replaced.
     """
     docs = docs.drop("removed_lines")
-    doc, version, covered, lines = free_names(docs, "doc", "version", "covered", "lines")
-    cuts = repeated_lines(docs).toDF(doc, version, covered)
+    doc, version, covered, cut = free_names(docs, "doc", "version", "covered", "cut")
+    cuts = repeated_sentences(docs).toDF(doc, version, covered)
     same = docs["doc_id"].eqNullSafe(F.col(doc)) & (F.xxhash64(docs["text"]) == F.col(version))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
-    cut = F.when(F.col(covered).isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
-    )
+    shortened = F.udf(without, "text string, lines long", useArrow=True)
     return (
         # The cuts grow with the corpus, so they are never broadcast.
         docs.join(cuts.hint("merge"), same, "left")
-        .withColumn(lines, F.when(F.col(covered).isNotNull(), F.split("text", "\n")))
-        .withColumn("text", cut)
-        .select(*docs.columns, F.coalesce(F.size(covered), F.lit(0)).cast("long").alias("removed_lines"))
+        .withColumn(cut, shortened(F.when(F.col(covered).isNotNull(), F.col("text")), F.col(covered)))
+        .withColumn("text", F.when(F.col(covered).isNull(), F.col("text")).otherwise(F.col(f"{cut}.text")))
+        .select(*docs.columns, F.coalesce(F.col(f"{cut}.lines"), F.lit(0)).cast("long").alias("removed_lines"))
     )

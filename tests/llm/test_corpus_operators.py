@@ -99,6 +99,17 @@ def test_repeated_windows_are_cut_after_their_first_place(spark):
     }
 
 
+def test_passages_within_a_line_and_copies_of_short_texts_are_cut(spark):
+    # Made-up sentences; the passage lies within one line, first at its end and then in its middle.
+    passage = " ".join(f"w{i}" for i in range(15)) + ". " + " ".join(f"v{i}" for i in range(40)) + "."
+    texts = ["Own start. " + passage, "Another start. " + passage + " Its end.\nNext line.", "two\nlines", "two\nlines", "two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.dedup_lines(docs).collect()}
+    assert got == {
+        0: (texts[0], 0), 1: ("Another start. Its end.\nNext line.", 1), 2: (texts[2], 0), 3: ("", 2), 4: ("two", 0),
+    }
+
+
 def plain_components(prints: dict[int, int], radius: int) -> dict[int, int]:
     root = {i: i for i in prints}
 
