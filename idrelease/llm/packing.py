@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame
 #: How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The token that the vocabulary has besides its ranks.
+END_OF_TEXT = "<|endoftext|>"
+
 #: Window lengths, longest first; powers of two, so that short windows need no padding.
 TIERS = (1024, 512, 256, 128)
 
@@ -46,10 +49,10 @@ PIECES = {
 
 
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """The encoding of a file of base64 tokens and their ranks."""
+    """The encoding of a file of base64 tokens and their ranks; the end-of-text token has the id after the last."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
 class Packer:
@@ -152,7 +155,7 @@ def pack_documents(
 
     Each task packs the rows it reads, so no text is shuffled.  A null or empty
     text is a separator alone.  Rows that repeat a document are packed each
-    time.  Texts that spell special tokens are ordinary text.
+    time.  Where a text spells the end-of-text token, it has that token's id.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -161,7 +164,7 @@ def pack_documents(
         packer = Packer(TaskContext.get().partitionId() << 36, tiers, step_tokens)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoding.encode_to_numpy(text.as_py() or "")
+                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 packer.add(doc_id, np.append(ids, separator).astype("<u4"))
                 if len(packer.rows) >= WAITING:
                     yield packer.batch()

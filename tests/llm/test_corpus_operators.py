@@ -202,7 +202,9 @@ def test_packed_pieces_give_back_every_token(docs):
     import os
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
+    # A made-up text that spells the end-of-text token.
+    spelled = docs.limit(1).withColumns({"doc_id": F.lit(-1).cast("long"), "text": F.lit("one <|endoftext|> two<|endoftext|>")})
+    docs = docs.unionByName(spelled)
     pieces = packing.pack_documents(docs).collect()
     by_doc, by_window = defaultdict(list), defaultdict(list)
     for p in pieces:
