@@ -111,7 +111,8 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
     Only documents that lose text appear; ``version`` is the text's hash.
     """
     place = F.struct("doc_id", "version", "start")
-    every = _windows(docs)
+    # Stored, so that texts are cut into windows once for both uses below.
+    every = stored(_windows(docs))
     # Most windows occur once.  Half a hash tells so, and their places need not be compared.
     again = every.groupBy("name").count().where(F.col("count") > 1)
     found = stored(every.join(again.repartition("name", "count").hint("merge"), "name", "left_semi"))
