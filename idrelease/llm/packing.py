@@ -35,6 +35,9 @@ STEP_TOKENS = 65_536
 #: Pieces that wait in a task until a window of their tier opens.
 WAITING = 4096
 
+#: Finished pieces handed on at a time; each can be as long as the longest window.
+CHUNK = 256
+
 #: What a piece has: ids are little-endian unsigned 32-bit numbers.
 PIECES = {
     "doc_id": pa.int64(),
@@ -166,7 +169,7 @@ def pack_documents(
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 packer.add(doc_id, np.append(ids, separator).astype("<u4"))
-                if len(packer.rows) >= WAITING:
+                if len(packer.rows) >= CHUNK:
                     yield packer.batch()
         packer.finish()
         yield packer.batch()
