@@ -93,10 +93,10 @@ class Packer:
         self.waiting[tier].append(piece)
 
     def _drain(self, left: int) -> None:
-        """Make windows, longest tier first, until ``left`` pieces wait or no window can be filled."""
-        for tier in self.tiers:
-            while self.waiting[tier] and self._pieces() > left and self._fill(tier):
-                pass
+        """Make a window of each tier in turn, until ``left`` pieces wait or no window can be filled."""
+        open_tiers = list(self.tiers)
+        while open_tiers and self._pieces() > left:
+            open_tiers = [tier for tier in open_tiers if self.waiting[tier] and self._fill(tier)]
 
     def _fill(self, tier: int) -> bool:
         """One full window of ``tier``, or false if what waits in it and below is too little."""

@@ -174,5 +174,5 @@ def judge_documents(
         over = F.try_divide(part, whole) > F.col("cutoffs")[rule]
         rejected = rejected | F.coalesce(over, F.lit(False))
     return judged.join(strata, F.col("stratum").eqNullSafe(F.col("of")), "left").select(
-        "doc_id", *FEATURES, "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"), "stratum"
+        "doc_id", *FEATURES[:-1], "base_failed", (~F.col("base_failed") & ~rejected).alias("kept"), FEATURES[-1], "stratum"
     )

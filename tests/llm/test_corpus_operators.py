@@ -32,7 +32,9 @@ def made_up_texts() -> list[str | None]:
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, t, "en" if i % 3 else None, f"s{i % 4}" if i % 4 else None, 7, "x", 1, "k") for i, t in enumerate(made_up_texts())]
-    return spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
+    cached = spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
+    yield cached
+    cached.unpersist()
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +65,12 @@ def test_text_features_match_a_plain_count(docs):
         assert tuple(row[name] for name in quality_rules.FEATURES) == want
 
 
+def test_verdicts_follow_the_counts_they_rest_on(docs):
+    judged = quality_rules.judge_documents(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    assert judged.columns == ["doc_id", *counts, "base_failed", "kept", "n_lines", "stratum"]
+
+
 def test_binomial_tail_is_exact(spark):
     from math import comb, log
 
