@@ -94,9 +94,8 @@ class Packer:
 
     def _drain(self, left: int) -> None:
         """Make a window of each tier in turn, until ``left`` pieces wait or no window can be filled."""
-        open_tiers = list(self.tiers)
-        while open_tiers and self._pieces() > left:
-            open_tiers = [tier for tier in open_tiers if self.waiting[tier] and self._fill(tier)]
+        while self._pieces() > left and any([self.waiting[tier] and self._fill(tier) for tier in self.tiers]):
+            pass
 
     def _fill(self, tier: int) -> bool:
         """One full window of ``tier``, or false if what waits in it and below is too little."""

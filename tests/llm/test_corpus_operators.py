@@ -232,6 +232,21 @@ def test_packed_pieces_give_back_every_token(docs):
     assert unfilled <= docs.rdd.getNumPartitions()
 
 
+def test_every_tier_with_enough_pieces_has_windows_of_its_own():
+    rng = random.Random(6)
+    packer = packing.Packer(0)
+    for i in range(20_000):
+        packer.add(i, np.zeros(rng.randint(1, 2500) if i % 3 else rng.randint(1, 200), "<u4"))
+    packer.finish()
+    tokens, tiers = Counter(), {}
+    for _, _, ids, _, window, _, tier, _ in packer.rows:
+        tokens[window] += len(ids) // 4
+        tiers[window] = tier
+    windows = Counter(tiers.values())
+    assert min(windows[tier] for tier in packing.TIERS) > 1000
+    assert sum(tokens[w] < tiers[w] for w in tiers) <= 1
+
+
 def test_shards_are_even_and_few_documents_move(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     placed = {n: {r["doc_id"]: (r["shard"], r["slot"]) for r in sharding.shard_documents(docs, n).collect()} for n in (7, 8)}
