@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idrelease.llm.exact_dedup import exact_duplicates
+from idrelease.llm.lexical_search import search_documents
 from idrelease.llm.line_dedup import dedup_lines
 from idrelease.llm.packing import pack_documents
+from idrelease.llm.pieces import decode_pieces, encode_pieces
 from idrelease.llm.quality_classifier import held_out, score_quality, train_quality
 from idrelease.llm.quality_rules import judge_documents
 from idrelease.llm.sharding import shard_documents
 from idrelease.llm.simhash import as_hex, near_duplicates
 from idrelease.llm.source_mix import mix_sources
+from idrelease.llm.storage import stored
+from idrelease.llm.token_alignment import align_documents, count_links
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,3 +93,28 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", held_out().alias("held_out"), score_quality("text", model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int")
     )
+
+
+def lexical_search(spark: SparkSession, root: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that match its terms best."""
+    return search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How every document's tokens by two vocabularies match, and how common their links are."""
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_documents(_table(spark, root, "documents")).withColumn("groups_sha256", groups).drop("groups")
+    return count_links(stored(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def piece_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SentencePiece ids and the text they decode to, as checksums."""
+    ids = _table(spark, root, "documents").select("doc_id", encode_pieces("text").alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode_pieces("ids"), 256).alias("decoded_sha256"),
+    )
