@@ -79,10 +79,10 @@ class PieceModel:
     def part_ids(self, text: str) -> tuple[int, ...]:
         """The ids of a part of a text."""
         last = ["", *text]  # of each prefix; a character that no piece ends with stands alone
-        known = [True] + [False] * len(text)
+        known, stay_apart = [False] * len(text), self.stay_apart
         for end, piece in self.automaton.iter(text):
-            if not known[end + 1] and self.stay_apart(last[end + 1 - len(piece)], piece):
-                last[end + 1], known[end + 1] = piece, True
+            if not known[end] and stay_apart(last[end + 1 - len(piece)], piece):
+                last[end + 1], known[end] = piece, True
         found, end = [], len(text)
         while end:
             found.append(self.ids.get(last[end]) or tuple(self.byte_ids[byte] for byte in last[end].encode()))
@@ -127,7 +127,8 @@ def encode_pieces(text: Column | str, path: str | None = None) -> Column:
             ends.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
-    return encoded(text)
+    # Else the planner would encode anew for every use of the ids.
+    return encoded.asNondeterministic()(text)
 
 
 def decode_pieces(ids: Column | str, path: str | None = None) -> Column:
