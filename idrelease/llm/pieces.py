@@ -61,6 +61,7 @@ class PieceModel:
             self.automaton.add_word(pieces[i], pieces[i])
         self.automaton.make_automaton()
         self.parts = PART.findall if all(PART.fullmatch(pieces[i]) for i in plain) else lambda text: [text]
+        self.halves = lru_cache(None)(self._halves)  # one entry for each piece at most
         self.stay_apart = lru_cache(REMEMBERED)(self._stay_apart)
         self.remembered = lru_cache(REMEMBERED)(self.part_ids)
 
@@ -72,9 +73,36 @@ class PieceModel:
             pieces[i : i + 2] = [pieces[i] + pieces[i + 1]]
         return pieces
 
+    def _halves(self, piece: str) -> tuple[str, str] | None:
+        """What the last merge of a piece joined; None for a piece that merging never makes."""
+        left, rank = list(piece), self.rank
+        while len(left) > 2 and (found := [(rank[a + b], i) for i, (a, b) in enumerate(pairwise(left)) if a + b in rank]):
+            _, i = min(found)
+            left[i : i + 2] = [left[i] + left[i + 1]]
+        return tuple(left) if len(left) == 2 else None
+
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether ``right`` follows ``left`` in the encoding of the two; an empty ``left`` is the start of a text."""
-        return left + right not in self.rank and self.merged(left + right) == [left, right] if left else self.merged(right) == [right]
+        """Whether ``right`` follows ``left`` in the encoding of the two; an empty ``left`` is the start of a text.
+
+        The merges that made the two are undone, latest first.  If what then
+        meets at the border makes a piece that ranks before the merge just
+        undone, that piece would have been made instead.
+        """
+        rank, halves = self.rank, self.halves
+        if SPACE * 2 in left + right:  # runs of spaces rank alike, so the place decides
+            return self.merged(left + right) == [x for x in (left, right) if x]
+        if any(len(x) > 1 and not halves(x) for x in (left, right)) or left and left + right in rank:
+            return False
+        while left and len(left) + len(right) > 2:
+            if len(right) == 1 or len(left) > 1 and rank[left] > rank[right]:
+                undone, left = rank[left], halves(left)[1]
+                crossed = rank.get(left + right, undone) < undone
+            else:
+                undone, right = rank[right], halves(right)[0]
+                crossed = left + right in rank and rank[left + right] <= undone
+            if crossed:
+                return False
+        return True
 
     def part_ids(self, text: str) -> tuple[int, ...]:
         """The ids of a part of a text."""
