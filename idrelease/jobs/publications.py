@@ -17,6 +17,7 @@ from idrelease.jobs.second_step import release_end_to_end
 from idrelease.operators import publications as pub
 from idrelease.operators.counts import distinct_counts
 from idrelease.operators.disclosure import released
+from idrelease.operators.protection import protected_table, require_protection
 from idrelease.session import checkpoint_dir
 from idrelease.sources.files import ParquetFolder
 from idrelease.sources.tables import replace_table
@@ -103,6 +104,22 @@ def service_area_file(spark: SparkSession, root: str, *, key: bytes) -> DataFram
     return replace_table(areas, CLAIMS.table("service_areas"))
 
 
+def state_by_procedure_file(spark: SparkSession, root: str) -> DataFrame:
+    """Beneficiaries by state and procedure with totals, from which no small count can be worked out.
+
+    A total has NULL for the column that it adds up.
+    """
+    folder = ParquetFolder(spark, root)
+    lines = [folder.table(t).select("bene_id", "hcpcs_cd") for t in ("carrier_claim_lines", "dme_claim_lines")]
+    homes = folder.table("bene_summary").where(F.col("rfrnc_yr") == HOME_YEAR)
+    checkpoint_dir(spark)
+    cells = pub.patients_by_service(lines[0].unionByName(lines[1]), homes).checkpoint()
+    table = protected_table(cells, "state_cd", "hcpcs_cd", CLAIMS.threshold).checkpoint()
+    require_protection(table, "state_cd", "hcpcs_cd", CLAIMS.threshold)
+    shown = table.where("shown").select("state_cd", "hcpcs_cd", F.col("n").alias("cnt_bene_id"))
+    return replace_table(shown, CLAIMS.table("patients_by_state_and_procedure"))
+
+
 def service_utilization_file(spark: SparkSession, root: str, *, key: bytes) -> DataFrame:
     """Services per released token and procedure code, without small cells."""
     tokens = release_end_to_end(spark, root, key=key)

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idrelease.functions import tokens as tok
+from idrelease.functions.nine_digits import nine_digit_token
 from idrelease.jobs.common import CLAIMS, RELEASE_COLUMNS, claims_run, prior_release, prior_table
+from idrelease.jobs.first_step import build_release_list
 from idrelease.operators import carry, reports
 from idrelease.plans.release import (
     build_release,
@@ -262,3 +264,8 @@ def public_release_file(spark: SparkSession, root: str, *, key: bytes) -> DataFr
     """Both steps, then the token table without identifiers stored as its own table."""
     tokens = release_end_to_end(spark, root, key=key)
     return tables.replace_table(public_release(tokens, CLAIMS), CLAIMS.table(CLAIMS.public_table))
+
+
+def nine_digit_tokens(spark: SparkSession, root: str, *, key: bytes) -> DataFrame:
+    """Each released identifier with a token of the same form, for systems that accept only nine digits."""
+    return build_release_list(spark, root).select("tin", nine_digit_token("tin", key).alias("vtin"))

@@ -1,8 +1,9 @@
 """Files that describe released organisations by token, for readers who must not see identifiers.
 
 ``tokens`` is a stored token table with ``tin``, ``vtin`` and ``cnt_bene_id``.
-Claims are added up per identifier before they meet it, so an identifier with
-a large share of the claims is never joined row by row in one task.
+For counts, claims are added up per identifier before they meet it.  Only
+``tokenised_claims`` joins row by row; there Spark splits the part of an
+identifier with a large share of the claims.
 """
 
 from __future__ import annotations
@@ -105,6 +106,23 @@ def require_no_small_remainder(shown: DataFrame, tokens: DataFrame, threshold: i
         raise SmallCellError(f"{given_away} released totals give a withheld count away; nothing was stored")
 
 
+def patients_by_service(lines: DataFrame, homes: DataFrame) -> DataFrame:
+    """``(state_cd, hcpcs_cd, n)``: distinct beneficiaries of each state with each procedure.
+
+    ``lines`` has ``bene_id`` and ``hcpcs_cd``; rows that lack one are left
+    out.  Beneficiaries without a state in ``homes`` count as 'unknown'.
+    """
+    states = homes.groupBy("bene_id").agg(F.min("state_cd").alias("state_cd"))
+    return (
+        lines.where(F.col("bene_id").isNotNull() & F.col("hcpcs_cd").isNotNull())
+        .select("bene_id", "hcpcs_cd")
+        .distinct()
+        .join(states, "bene_id", "left")
+        .groupBy(F.coalesce("state_cd", F.lit("unknown")).alias("state_cd"), "hcpcs_cd")
+        .agg(F.count("*").alias("n"))
+    )
+
+
 def service_utilization(lines: DataFrame, tokens: DataFrame, threshold: int = 10) -> DataFrame:
     """Beneficiaries, units and amounts per released identifier and procedure code, without small cells.
 

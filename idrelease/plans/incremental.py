@@ -25,7 +25,9 @@ makes a merge safe to repeat after a stop at any point:
 
 A finished batch that comes again changes nothing.  A batch number that comes
 again with other records is refused, and so is any batch while another one is
-unfinished.  The records received first are batch 0 and follow the same steps.
+unfinished.  The triples of each batch are stored as they arrive, so a stopped
+batch can be finished from them when its delivery is gone.  The records received
+first are batch 0 and follow the same steps.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ from pyspark.sql import functions as F
 
 from idrelease.plans.release import release_list
 from idrelease.plans.spec import ReleaseSpec
-from idrelease.session import checkpoint_dir, storage_root
+from idrelease.session import storage_root
 from idrelease.sources.tables import (
     ensure_database,
     quote_name,
@@ -108,6 +110,7 @@ class IncrementalRelease:
         db = spec.output_database
         self.pairs_table = f"{db}.{prefix}_pairs"
         self.batches_table = f"{db}.{prefix}_batches"
+        self.arrivals_table = f"{db}.{prefix}_arrivals"
         self.summary_table = f"{db}.{prefix}_summary"
         self.release_table = f"{db}.{prefix}_release"
 
@@ -157,13 +160,36 @@ class IncrementalRelease:
         Raises ValueError where ``batch_id`` stands for other records, and
         RuntimeError while an earlier batch is unfinished.
         """
-        spec, tin = self.spec, self.spec.id_alias
-        checkpoint_dir(self.spark)
-        triples = _triples(records, spec).checkpoint()
+        arrived = f"{self.root}/{self.arrivals_table.replace('.', '/')}_data/{uuid.uuid4().hex}"
+        _triples(records, self.spec).write.parquet(arrived)
+        triples = self.spark.read.parquet(arrived)
         size, content = digest(triples)
         if self._known(batch_id, size, content):
             return MergeOutcome(batch_id, True, 0, 0)
+        place = self.spark.createDataFrame([(batch_id, arrived)], "batch_id bigint, folder string")
+        self._append(place, self.arrivals_table)
         self._log(batch_id, size, content, False)
+        return self._apply(triples, batch_id, size, content)
+
+    def finish(self) -> MergeOutcome | None:
+        """Finish a batch that was stopped, from what had arrived of it; None where there is none.
+
+        A corrected delivery can then be merged under a number of its own.
+        """
+        if not table_exists(self.spark, self.batches_table):
+            return None
+        log = self.spark.table(self.batches_table).collect()
+        finished = {row["batch_id"] for row in log if row["finished"]}
+        stopped = next((row for row in log if row["batch_id"] not in finished), None)
+        if stopped is None:
+            return None
+        arrivals = self.spark.table(self.arrivals_table).where(F.col("batch_id") == stopped["batch_id"])
+        triples = self.spark.read.parquet(arrivals.first()["folder"])
+        return self._apply(triples, stopped["batch_id"], stopped["size"], stopped["content"])
+
+    def _apply(self, triples: DataFrame, batch_id: int, size: int, content: Decimal) -> MergeOutcome:
+        """Steps 2 to 5 of a batch that is logged as begun."""
+        spec, tin = self.spec, self.spec.id_alias
         tagged = triples.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if table_exists(self.spark, self.pairs_table):
             tagged = tagged.join(self.spark.table(self.pairs_table), [tin, "kind", "value"], "left_anti")

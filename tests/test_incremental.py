@@ -148,3 +148,23 @@ def test_a_stopped_batch_is_finished_before_the_next(spark, monkeypatch, step):
     state.merge(made_up_claims(spark, range(1, 2)), 1)
     state.merge(made_up_claims(spark, range(2, 3)), 2)
     assert people_counted(state) == 3
+
+
+def test_a_stopped_batch_is_finished_without_its_delivery_and_then_corrected(spark, monkeypatch):
+    state = made_up_state(spark, "corrected")
+    state.initialize(made_up_claims(spark, range(1)))
+
+    def stop(*args):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(state, "_store", stop)
+    with pytest.raises(OSError):
+        state.merge(made_up_claims(spark, range(1, 3)), 1)
+    monkeypatch.undo()
+    corrected = made_up_claims(spark, range(1, 4))
+    with pytest.raises(ValueError, match="batch 1"):
+        state.merge(corrected, 1)
+    assert state.finish().batch_id == 1 and people_counted(state) == 3
+    assert state.finish() is None
+    state.merge(corrected, 2)
+    assert people_counted(state) == 4
