@@ -32,7 +32,7 @@ SPACE = "▁"
 PART = re.compile(rf"{SPACE}*(?:[^\W\d_²]+|(?:(?![{SPACE}\n])[\W\d_²])+)|{SPACE}+|\n")
 
 #: Longest part whose ids are remembered, and how many parts and pairs of pieces are.
-SHORT, REMEMBERED = 40, 1 << 18
+SHORT, PARTS, PAIRS = 40, 1 << 17, 1 << 16
 
 # A byte that is no part of a character becomes one replacement character.
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -62,8 +62,8 @@ class PieceModel:
         self.automaton.make_automaton()
         self.parts = PART.findall if all(PART.fullmatch(pieces[i]) for i in plain) else lambda text: [text]
         self.halves = lru_cache(None)(self._halves)  # one entry for each piece at most
-        self.stay_apart = lru_cache(REMEMBERED)(self._stay_apart)
-        self.remembered = lru_cache(REMEMBERED)(self.part_ids)
+        self.stay_apart = lru_cache(PAIRS)(self._stay_apart)
+        self.remembered = lru_cache(PARTS)(self.part_ids)
 
     def merged(self, text: str) -> list[str]:
         """A short text's pieces by the rule itself: the best pair is merged, the leftmost of equal ones, until none is left."""
