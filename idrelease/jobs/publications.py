@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idrelease.functions import tokens as tok
-from idrelease.jobs.common import CLAIMS, claims_run
+from idrelease.jobs.common import CLAIMS, PRIOR_TABLE, claims_run, timed_records
 from idrelease.jobs.second_step import release_end_to_end
 from idrelease.operators import publications as pub
 from idrelease.operators.counts import distinct_counts
 from idrelease.operators.disclosure import released
+from idrelease.operators.noise import add_noise, limit_groups
 from idrelease.operators.protection import protected_table, require_protection
+from idrelease.operators.timeline import utc_date
+from idrelease.operators.versions import monthly_changes, version_at
 from idrelease.session import checkpoint_dir
 from idrelease.sources.files import ParquetFolder
 from idrelease.sources.tables import replace_table
@@ -141,3 +144,40 @@ def standardised_tin_release(spark: SparkSession, root: str, *, key: bytes) -> D
     tokenize = tok.hmac_tokenizer(key, width=CLAIMS.token_width)
     release = tok.fill_token(kept.withColumnRenamed("cnt_spelling", "spellings"), tokenize)
     return replace_table(release, CLAIMS.table("standardised_release"))
+
+
+def noisy_public_counts(
+    spark: SparkSession, root: str, *, key: bytes, max_tins: int = 5, noise_scale: int = 5
+) -> DataFrame:
+    """Beneficiaries per token of last cycle's list, with differential privacy for each of them.
+
+    Epsilon is ``max_tins / noise_scale``.  The identifiers are those of a list made
+    earlier, so which rows there are says nothing about this cycle's claims.
+    Each run draws new noise, so publish one run only.
+    """
+    tokenize = tok.hmac_tokenizer(key, width=CLAIMS.token_width)
+    listed = ParquetFolder(spark, root).table(PRIOR_TABLE).select("tin")
+    people = timed_records(spark, root, extra=()).where(F.col("bene_id").isNotNull()).select("tin", "bene_id").distinct()
+    counted = limit_groups(people.join(listed, "tin", "left_semi"), max_tins, tokenize)
+    counts = listed.join(counted.groupBy("tin").agg(F.count("*").alias("n")), "tin", "left")
+    noisy = add_noise(F.coalesce("n", F.lit(0)), noise_scale)
+    return replace_table(counts.select(tokenize(F.col("tin")).alias("vtin"), noisy.alias("cnt_bene_id")), CLAIMS.table("noisy_counts"))
+
+
+def monthly_release_versions(spark: SparkSession, root: str, *, key: bytes) -> DataFrame:
+    """When each token's public counts appeared or changed, by month.
+
+    Each month's whole list is stored as a table of its own, ``public_release_<year>_<month>``.
+    """
+    records = timed_records(spark, root)
+    checkpoint_dir(spark)
+    changes = monthly_changes(records, threshold=CLAIMS.threshold, sentinels=CLAIMS.sentinels)
+    changes = tok.fill_token(changes, tok.hmac_tokenizer(key, width=CLAIMS.token_width)).drop("tin").checkpoint()
+    received = utc_date(F.col("clm_rcvd_ts"))
+    first, last = records.agg(F.min(received), F.max(received)).first()
+    months = [(n // 12, n % 12 + 1) for n in range(first.year * 12 + first.month - 1, last.year * 12 + last.month)] if first else []
+    for year, month in months:
+        end = F.last_day(F.make_date(F.lit(year), F.lit(month), F.lit(1)))
+        version = version_at(changes, end).select("vtin", "cnt_bene_id", "cnt_clm_id")
+        replace_table(version, CLAIMS.table(f"public_release_{year}_{month:02}"))
+    return changes.select("vtin", "month_end", "cnt_bene_id", "cnt_clm_id")
