@@ -15,7 +15,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain, pairwise
 
 import ahocorasick
@@ -32,7 +32,7 @@ SPACE = "▁"
 PART = re.compile(rf"{SPACE}*(?:[^\W\d_²]+|(?:(?![{SPACE}\n])[\W\d_²])+)|{SPACE}+|\n")
 
 #: Longest part whose ids are remembered, and how many parts and pairs of pieces are.
-SHORT, PARTS, PAIRS = 40, 1 << 17, 1 << 16
+SHORT, PARTS, PAIRS = 40, 1 << 18, 1 << 18
 
 # A byte that is no part of a character becomes one replacement character.
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -56,15 +56,20 @@ class PieceModel:
         self.surface[model.unk_id()] = " ⁇ ".encode()
         self.controls = {i for i in range(len(pieces)) if model.is_control(i)}
         self.spaced = {i for i in plain if pieces[i].startswith(SPACE)}
-        self.automaton = ahocorasick.Automaton()
-        for i in plain:
-            self.automaton.add_word(pieces[i], pieces[i])
-        self.automaton.make_automaton()
         self.parts = PART.findall if all(PART.fullmatch(pieces[i]) for i in plain) else lambda text: [text]
         self.halves = lru_cache(None)(self._halves)  # one entry for each piece at most
         self.stay_apart = lru_cache(PAIRS)(self._stay_apart)
         self.remembered = lru_cache(PARTS)(self.part_ids)
 
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds every piece in a text, with its length; decoding never builds it."""
+        found = ahocorasick.Automaton()
+        for piece in self.ids:
+            found.add_word(piece, (piece, len(piece)))
+        found.make_automaton()
+        return found
+
     def merged(self, text: str) -> list[str]:
         """A short text's pieces by the rule itself: the best pair is merged, the leftmost of equal ones, until none is left."""
         pieces, rank = list(text), self.rank
@@ -107,10 +112,10 @@ class PieceModel:
     def part_ids(self, text: str) -> tuple[int, ...]:
         """The ids of a part of a text."""
         last = ["", *text]  # of each prefix; a character that no piece ends with stands alone
-        known, stay_apart = [False] * len(text), self.stay_apart
-        for end, piece in self.automaton.iter(text):
-            if not known[end] and stay_apart(last[end + 1 - len(piece)], piece):
-                last[end + 1], known[end] = piece, True
+        known, stay_apart = -1, self.stay_apart
+        for end, (piece, length) in self.automaton.iter(text):  # in order of their ends
+            if end != known and stay_apart(last[end + 1 - length], piece):
+                last[end + 1], known = piece, end
         found, end = [], len(text)
         while end:
             found.append(self.ids.get(last[end]) or tuple(self.byte_ids[byte] for byte in last[end].encode()))
