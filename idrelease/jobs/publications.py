@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idrelease.functions import tokens as tok
-from idrelease.jobs.common import CLAIMS, PRIOR_TABLE, claims_run, timed_records
+from idrelease.jobs.common import CLAIMS, CLAIMS_TIN_COLUMNS, PRIOR_TABLE, claims_run, timed_records
 from idrelease.jobs.second_step import release_end_to_end
 from idrelease.operators import publications as pub
 from idrelease.operators.counts import distinct_counts
 from idrelease.operators.disclosure import released
 from idrelease.operators.noise import add_noise, limit_groups
+from idrelease.operators.pairs import shared_patients
 from idrelease.operators.protection import protected_table, require_protection
 from idrelease.operators.timeline import utc_date
 from idrelease.operators.versions import monthly_changes, version_at
@@ -181,3 +182,19 @@ def monthly_release_versions(spark: SparkSession, root: str, *, key: bytes) -> D
         version = version_at(changes, end).select("vtin", "cnt_bene_id", "cnt_clm_id")
         replace_table(version, CLAIMS.table(f"public_release_{year}_{month:02}"))
     return changes.select("vtin", "month_end", "cnt_bene_id", "cnt_clm_id")
+
+
+def shared_patient_file(spark: SparkSession, root: str, *, key: bytes, within_days: int = 30) -> DataFrame:
+    """Which released tokens see the same patients one after another, without small counts."""
+    tokens = release_end_to_end(spark, root, key=key).select("tin", "vtin")
+    folder = ParquetFolder(spark, root)
+    seen = [
+        folder.table(table).select("bene_id", F.col(column).alias("tin"), F.col(EXTRACTS[table][1]).alias("day"))
+        for table, column in CLAIMS_TIN_COLUMNS
+    ]
+    visits = functools.reduce(DataFrame.unionByName, seen).where(F.col("bene_id").isNotNull()).distinct()
+    pairs = shared_patients(visits.join(tokens, "tin", "left_semi"), threshold=CLAIMS.threshold, within_days=within_days)
+    named = pairs.join(tokens.select(F.col("tin").alias("from_tin"), F.col("vtin").alias("from_vtin")), "from_tin").join(
+        tokens.select(F.col("tin").alias("to_tin"), F.col("vtin").alias("to_vtin")), "to_tin"
+    )
+    return replace_table(named.select("from_vtin", "to_vtin", F.col("patients").alias("cnt_bene_id")), CLAIMS.table("shared_patients"))

@@ -152,3 +152,56 @@ def mostly_shared(members: DataFrame, *, share: float = 0.5) -> DataFrame:
             "shared",
         )
     )
+
+
+def shared_patients(visits: DataFrame, *, threshold: int = 10, within_days: int = 30) -> DataFrame:
+    """``(from_tin, to_tin, patients)`` for pairs that over ``threshold`` people visited one after the other.
+
+    ``visits`` has distinct rows ``(bene_id, tin, day)``.  The second visit is on
+    the same day or up to ``within_days`` later.  A person counts once per pair.
+
+    The ``threshold`` people with the most visits can't make a pair qualify by
+    themselves.  So they are only counted for pairs that others have made, and a
+    number that stands for very many people makes no pairs of its own.
+    """
+    if threshold < 0 or within_days < 0:
+        raise ValueError("the threshold and the number of days can't be negative")
+    checkpoint_dir(visits.sparkSession)
+    span = within_days + 1
+    # A later visit within the span lies in the same block of days or in the next.
+    block = F.floor(F.unix_date("day") / span)
+    visits = visits.withColumn("block", block).checkpoint()
+    busiest = visits.groupBy("bene_id").count().orderBy(F.desc("count"), "bene_id").limit(threshold).select("bene_id")
+    busiest = F.broadcast(busiest.checkpoint())  # no more than ``threshold`` rows
+    gap = F.datediff("to_day", "day")
+
+    def later(of: DataFrame) -> DataFrame:
+        return of.select("bene_id", F.col("tin").alias("to_tin"), F.col("day").alias("to_day"), F.explode(F.array("block", F.col("block") - 1)).alias("block"))
+
+    others = visits.join(busiest, "bene_id", "left_anti")
+    found = (
+        others.join(later(others), ["bene_id", "block"])
+        .where((F.col("tin") != F.col("to_tin")) & gap.between(0, within_days))
+        .select(F.col("tin").alias("from_tin"), "to_tin", "bene_id")
+        .distinct()
+        .groupBy("from_tin", "to_tin")
+        .agg(F.count("*").alias("patients"))
+        .checkpoint()
+    )
+    busy = visits.join(busiest, "bene_id", "left_semi")
+    more = (
+        found.select("from_tin", "to_tin")
+        .join(busy.withColumnRenamed("tin", "from_tin"), "from_tin")
+        .join(later(busy), ["to_tin", "bene_id", "block"])
+        .where(gap.between(0, within_days))
+        .select("from_tin", "to_tin", "bene_id")
+        .distinct()
+        .groupBy("from_tin", "to_tin")
+        .agg(F.count("*").alias("patients"))
+    )
+    return (
+        found.unionByName(more)
+        .groupBy("from_tin", "to_tin")
+        .agg(F.sum("patients").alias("patients"))
+        .where(F.col("patients") > threshold)
+    )

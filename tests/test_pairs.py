@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from itertools import combinations
 
 import pytest
 
-from idrelease.operators.pairs import keying_error_evidence, keying_errors, mostly_shared
+from idrelease.operators.pairs import keying_error_evidence, keying_errors, mostly_shared, shared_patients
 from idrelease.operators.successions import heaviest_first_matching, net_moves
 
 
@@ -79,3 +80,21 @@ def test_matching_is_that_of_taking_the_heaviest_pair_each_time(spark):
     pairs = spark.createDataFrame([(a, b, n) for (a, b), n in weights.items()], "from_tin string, to_tin string, clinicians long")
     assert {tuple(r) for r in heaviest_first_matching(pairs).collect()} == want
     assert heaviest_first_matching(pairs.where("clinicians > 9")).collect() == []
+
+
+@pytest.mark.parametrize("threshold", [0, 3])
+def test_shared_patients_are_those_of_all_pairs_of_visits(spark, threshold):
+    rng = random.Random(4)
+    visits = {(f"p{rng.randrange(25)}", f"t{rng.randrange(8)}", rng.randrange(150)) for _ in range(250)}
+    visits |= {("busy", f"t{i}", day) for i in range(12) for day in (0, 7, 14)}  # one person who goes everywhere
+    visits |= {("edge", "x", 30), ("edge", "y", 37), ("edge", "z", 38)}
+    start = dt.date(2025, 1, 1)
+    rows = [(p, t, start + dt.timedelta(day)) for p, t, day in visits]
+    people: dict[tuple[str, str], set[str]] = {}
+    for p, a, day in visits:
+        for q, b, later in visits:
+            if p == q and a != b and 0 <= later - day <= 7:
+                people.setdefault((a, b), set()).add(p)
+    want = {(a, b, len(who)) for (a, b), who in people.items() if len(who) > threshold}
+    found = shared_patients(spark.createDataFrame(rows, "bene_id string, tin string, day date"), threshold=threshold, within_days=7)
+    assert {tuple(r) for r in found.collect()} == want
