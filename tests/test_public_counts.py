@@ -78,7 +78,7 @@ def test_every_month_is_stored_as_a_version_of_its_own(spark, small_root):
     latest = {}
     for r in sorted(changes, key=lambda r: r.month_end):
         latest[r.vtin] = (r.cnt_bene_id, r.cnt_clm_id)
-    newest = publications.CLAIMS.table("public_release_2026_")
-    names = sorted(t.name for t in spark.catalog.listTables(newest.split(".")[0]) if t.name.startswith("public_release_2"))
-    last = spark.table(f"{newest.split('.')[0]}.{names[-1]}").collect()
+    database = publications.CLAIMS.output_database
+    names = [t.name for t in spark.catalog.listTables(database) if t.name.startswith("public_release_2")]
+    last = spark.table(f"{database}.{max(names)}").collect()
     assert {r.vtin: (r.cnt_bene_id, r.cnt_clm_id) for r in last} == latest
