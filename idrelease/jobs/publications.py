@@ -1,7 +1,9 @@
 """Jobs that publish claims, directory and statistics files under release tokens.
 
-Each runs both release steps first and stores its file as a table of its own.
-``key`` is the secret of the tokens; there is no default.
+Each stores its file as a table of its own.  ``key`` is the secret of the
+tokens; there is no default.  The files about released tokens run both release
+steps first.  To make several of them from one release, pass its token table as
+``tokens``; it must come from the same claims.
 """
 
 from __future__ import annotations
@@ -47,12 +49,23 @@ AFFILIATIONS = {
 }
 
 
-def tokenised_claims_extract(spark: SparkSession, root: str, *, key: bytes) -> DataFrame:
+def _release_tokens(spark: SparkSession, root: str, key: bytes | None, tokens: DataFrame | None) -> DataFrame:
+    """``tokens``, or the token table of a new release under ``key``."""
+    if tokens is not None:
+        return tokens
+    if key is None:
+        raise ValueError("a key is needed to make tokens, or a token table made earlier")
+    return release_end_to_end(spark, root, key=key)
+
+
+def tokenised_claims_extract(
+    spark: SparkSession, root: str, *, key: bytes | None = None, tokens: DataFrame | None = None
+) -> DataFrame:
     """All claims with tokens for identifiers, so that analysts can join them to the public file.
 
     Each claims table is stored whole under tokens; the columns that they share are returned.
     """
-    tokens = release_end_to_end(spark, root, key=key)
+    tokens = _release_tokens(spark, root, key, tokens)
     folder = ParquetFolder(spark, root)
     shared = []
     for table, (row, day, paid) in EXTRACTS.items():
@@ -74,9 +87,11 @@ def tokenised_claims_extract(spark: SparkSession, root: str, *, key: bytes) -> D
     return functools.reduce(DataFrame.unionByName, shared)
 
 
-def provider_affiliation_periods(spark: SparkSession, root: str, *, key: bytes, max_gap_days: int = 90) -> DataFrame:
+def provider_affiliation_periods(
+    spark: SparkSession, root: str, *, key: bytes | None = None, tokens: DataFrame | None = None, max_gap_days: int = 90
+) -> DataFrame:
     """Which clinicians, suppliers and facilities billed under each released token, and when."""
-    tokens = release_end_to_end(spark, root, key=key)
+    tokens = _release_tokens(spark, root, key, tokens)
     folder = ParquetFolder(spark, root)
     seen = [
         folder.table(table)
@@ -98,9 +113,11 @@ def provider_affiliation_periods(spark: SparkSession, root: str, *, key: bytes,
     return replace_table(named, CLAIMS.table("provider_affiliations"))
 
 
-def service_area_file(spark: SparkSession, root: str, *, key: bytes) -> DataFrame:
+def service_area_file(
+    spark: SparkSession, root: str, *, key: bytes | None = None, tokens: DataFrame | None = None
+) -> DataFrame:
     """Where each released token's beneficiaries live, by state, with no small count derivable."""
-    tokens = release_end_to_end(spark, root, key=key)
+    tokens = _release_tokens(spark, root, key, tokens)
     homes = ParquetFolder(spark, root).table("bene_summary").where(F.col("rfrnc_yr") == HOME_YEAR)
     checkpoint_dir(spark)
     areas = pub.service_areas(claims_run(spark, root).records(), homes, tokens, CLAIMS.threshold).checkpoint()
@@ -124,9 +141,11 @@ def state_by_procedure_file(spark: SparkSession, root: str) -> DataFrame:
     return replace_table(shown, CLAIMS.table("patients_by_state_and_procedure"))
 
 
-def service_utilization_file(spark: SparkSession, root: str, *, key: bytes) -> DataFrame:
+def service_utilization_file(
+    spark: SparkSession, root: str, *, key: bytes | None = None, tokens: DataFrame | None = None
+) -> DataFrame:
     """Services per released token and procedure code, without small cells."""
-    tokens = release_end_to_end(spark, root, key=key)
+    tokens = _release_tokens(spark, root, key, tokens)
     lines = ParquetFolder(spark, root).table("carrier_claim_lines")
     return replace_table(pub.service_utilization(lines, tokens, CLAIMS.threshold), CLAIMS.table("service_utilization"))
 
@@ -184,9 +203,11 @@ def monthly_release_versions(spark: SparkSession, root: str, *, key: bytes) -> D
     return changes.select("vtin", "month_end", "cnt_bene_id", "cnt_clm_id")
 
 
-def shared_patient_file(spark: SparkSession, root: str, *, key: bytes, within_days: int = 30) -> DataFrame:
+def shared_patient_file(
+    spark: SparkSession, root: str, *, key: bytes | None = None, tokens: DataFrame | None = None, within_days: int = 30
+) -> DataFrame:
     """Which released tokens see the same patients one after another, without small counts."""
-    tokens = release_end_to_end(spark, root, key=key).select("tin", "vtin")
+    tokens = _release_tokens(spark, root, key, tokens).select("tin", "vtin")
     folder = ParquetFolder(spark, root)
     seen = [
         folder.table(table).select("bene_id", F.col(column).alias("tin"), F.col(EXTRACTS[table][1]).alias("day"))

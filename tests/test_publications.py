@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from idrelease.jobs import publications as jobs
+from idrelease.jobs import second_step
 from idrelease.operators import publications as pub
 
 DAY = dt.date(2025, 1, 1)
@@ -126,3 +127,13 @@ def test_stored_extracts_hold_no_identifier_and_quarantine_adds_up(spark, small_
     jobs.standardised_tin_release(spark, small_root, key=b"made up")
     odd = spark.table("idrelease.quarantined_identifiers")
     assert odd.where("length(tin) = 9 and tin rlike '^[0-9]+$'").count() == 0 < odd.count()
+
+
+def test_files_are_made_from_one_release(spark, small_root, monkeypatch):
+    files = [jobs.tokenised_claims_extract, jobs.provider_affiliation_periods, jobs.service_area_file, jobs.service_utilization_file]
+    want = [sorted(map(repr, file(spark, small_root, key=b"made-up key").collect())) for file in files]
+    tokens = second_step.release_end_to_end(spark, small_root, key=b"made-up key")
+    monkeypatch.setattr(jobs, "release_end_to_end", None)  # no further release
+    assert [sorted(map(repr, file(spark, small_root, tokens=tokens).collect())) for file in files] == want
+    with pytest.raises(ValueError, match="key"):
+        jobs.service_area_file(spark, small_root)
