@@ -8,10 +8,12 @@ counts per identifier), and the state is checkpointed with the query, so a
 restart resumes from saved progress without counting a row twice.  No
 watermark is set: a late row, however late, still counts.
 
-After each micro-batch the stored summary, release list and token table are
-replaced by new versions with one row per identifier.  Counts only grow, so of
-two counts the larger is the later, and replaying a batch after a failure
-changes nothing.  An identifier keeps the first token it was given.
+Each micro-batch adds only the counts that it changed and the tokens that it
+issued, so what a small batch writes is small, whatever is stored already.  The
+summary, the release list and the token list are views of these two tables.
+Counts only grow, so of two counts the larger is the later, and replaying a
+batch after a failure changes nothing.  An identifier keeps the first token it
+was given.  Now and then both tables are written anew with one row per identifier.
 """
 
 from __future__ import annotations
@@ -25,25 +27,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from idrelease.functions.tokens import Tokenizer, fill_token
-from idrelease.operators.disclosure import release_flag
 from idrelease.session import storage_root
 from idrelease.sources.stack import SourceTable, stack_sources
-from idrelease.sources.tables import replace_table
+from idrelease.sources.tables import quote_name, replace_table, table_exists, table_location
 
 _BENE, _CLAIM, _MARK = "b", "c", "t"
 
 
 @dataclass(frozen=True)
 class StreamTables:
-    """Where a release stream keeps its progress, and the tables it keeps current.
+    """Where a release stream keeps its progress, and the tables and views it keeps current.
 
-    The tables' names begin with ``prefix``, which may name a database.  They
-    must outlive the session for a stream to resume in another one.
+    Their names begin with ``prefix``, which may name a database.  They must
+    outlive the session for a stream to resume in another one.
     """
 
     checkpoint: str
     prefix: str
 
+    @property
+    def changes(self) -> str:
+        """The stored counts: a row for each identifier and each batch that changed them."""
+        return f"{self.prefix}_changes"
+
+    @property
+    def issued(self) -> str:
+        """The stored tokens, one for each identifier."""
+        return f"{self.prefix}_issued"
+
     @property
     def summary(self) -> str:
         return f"{self.prefix}_summary"
@@ -120,13 +131,31 @@ def running_counts(
     )
 
 
-def _with_tokens(release: DataFrame, issued: DataFrame | None, tokenizer: Tokenizer, id_column: str, token: str):
-    """``release`` with the tokens already issued, and new ones for the other identifiers."""
-    if issued is None:
-        return fill_token(release, tokenizer, id_column=id_column, token_column=token)
-    issued = issued.select(id_column, token)
-    new = fill_token(release.join(issued, id_column, "left_anti"), tokenizer, id_column=id_column, token_column=token)
-    return release.join(issued, id_column).select(*new.columns).unionByName(new)
+def _add(rows: DataFrame, name: str, batch_id: int, merge_every: int) -> None:
+    """Add a batch's rows, which begin with the identifier, to the table ``name``.
+
+    The first batch starts the table; later ones must find it.
+    """
+    if batch_id % merge_every:
+        rows.write.insertInto(quote_name(name))
+        return
+    if batch_id:
+        key, *values = rows.columns
+        every = rows.sparkSession.table(quote_name(name)).unionByName(rows)
+        rows = every.groupBy(key).agg(*[F.max(value).alias(value) for value in values])
+    replace_table(rows, name)
+
+
+def _show(spark: SparkSession, name: str, query: str) -> None:
+    """Let the view ``name`` show ``query``, also where an external table had that name; its files stay."""
+    if table_exists(spark, name) and table_location(spark, name) is not None:
+        spark.sql(f"DROP TABLE {quote_name(name)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS {query}")
+
+
+def _text(value: str) -> str:
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
 
 
 def start_release_stream(
@@ -142,28 +171,40 @@ def start_release_stream(
     token_column: str = "vtin",
     available_now: bool = True,
     query_name: str | None = None,
+    merge_every: int = 20,
 ) -> StreamingQuery:
     """Start the stream that keeps the summary, the release list and, with ``tokenizer``, the tokens current.
 
-    Restarting with the same ``tables`` resumes from the checkpoint.
+    Restarting with the same ``tables`` resumes from the checkpoint.  A stream
+    that began without ``tokenizer`` may resume with one.  Every ``merge_every``
+    batches the stored tables are written anew.
     """
     records = stack_sources(sources, tuple(carry), alias=id_column)
     counts = running_counts(records, id_column=id_column, carry=carry)
     count_columns = ["cnt_" + c for c in carry]
 
+    key, token = quote_name(id_column), quote_name(token_column)
+    latest = ", ".join(f"max({c}) AS {c}" for c in map(quote_name, count_columns))
+    listed = f"{quote_name(count_columns[0])} > {int(threshold)}"
+    if sentinels:
+        listed += f" AND {key} NOT IN ({', '.join(map(_text, sentinels))})"
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        # The first batch starts the tables; later ones must find them.
-        earlier = session.table if batch_id else lambda name: None
-        changed, known = batch.select(id_column, *count_columns), earlier(tables.summary)
-        rows = changed if known is None else known.unionByName(changed)
-        latest = rows.groupBy(id_column).agg(*[F.max(c).alias(c) for c in count_columns])
-        summary = replace_table(latest, tables.summary)
-        keep = release_flag(F.col(count_columns[0]), F.col(id_column), threshold, tuple(sentinels))
-        release = replace_table(summary.where(keep), tables.release)
-        if tokenizer is not None:
-            issued = earlier(tables.tokens)
-            replace_table(_with_tokens(release, issued, tokenizer, id_column, token_column), tables.tokens)
+        _add(batch.select(id_column, *count_columns), tables.changes, batch_id, merge_every)
+        _show(session, tables.summary, f"SELECT {key}, {latest} FROM {quote_name(tables.changes)} GROUP BY {key}")
+        _show(session, tables.release, f"SELECT * FROM {quote_name(tables.summary)} WHERE {listed}")
+        new = session.table(quote_name(tables.release)).select(id_column)
+        if tokenizer is None:
+            if batch_id == 0:
+                _add(new.limit(0).withColumn(token_column, F.lit("")), tables.issued, batch_id, merge_every)
+            return
+        if batch_id:
+            new = new.join(session.table(quote_name(tables.issued)), id_column, "left_anti")
+        _add(fill_token(new, tokenizer, id_column=id_column, token_column=token_column), tables.issued, batch_id, merge_every)
+        shown = ", ".join([key, token, *map(quote_name, count_columns)])
+        joined = f"{quote_name(tables.release)} JOIN {quote_name(tables.issued)} USING ({key})"
+        _show(session, tables.tokens, f"SELECT {shown} FROM {joined}")
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -177,6 +218,8 @@ def start_release_stream(
 
 
 def stored(spark: SparkSession, name: str) -> DataFrame:
-    """One of the stream's tables as its last batch left it."""
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    """The summary, release list or token list of a stream as its last batch left it."""
+    tables = StreamTables("", name.rpartition("_")[0])
+    for table in (tables.changes, tables.issued):
+        spark.catalog.refreshTable(quote_name(table))
+    return spark.table(quote_name(name))

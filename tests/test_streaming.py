@@ -85,7 +85,33 @@ def test_a_resumed_stream_that_lost_its_tables_fails(spark, small_root):
         query.awaitTermination()
 
     run()
-    spark.sql(f"DROP TABLE {kept.summary}")
+    spark.sql(f"DROP TABLE {kept.changes}")
     _split_into_files(spark, os.path.join(small_root, "carrier_claim_lines.parquet"), claims, 1)
     with pytest.raises(StreamingQueryException, match="TABLE_OR_VIEW_NOT_FOUND"):
         run()
+
+
+@pytest.mark.parametrize("merge_every", [2, 20])
+def test_later_batches_add_to_what_is_stored(spark, merge_every):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    claims, kept = os.path.join(scratch, "claims"), StreamTables(os.path.join(scratch, "run"), f"idrelease.added_{merge_every}")
+
+    def deliver(tins, people, **options):
+        rows = [(tin, f"p{i}", f"{tin}-{i}") for tin in tins for i in people]
+        spark.createDataFrame(rows, "tax_num string, bene_id string, clm_id string").coalesce(1).write.mode("append").parquet(claims)
+        query = start_release_stream(spark, stream_sources(spark, {"claims": (claims, ("tax_num",))}), kept, merge_every=merge_every, **options)
+        query.awaitTermination()
+        stored(spark, kept.summary)
+        return set(spark.table(kept.changes).inputFiles())
+
+    many = [f"T{i}" for i in range(200)]
+    first = deliver(many, range(10))
+    assert stored(spark, kept.release).count() == 0
+    second = deliver(["T1", "000000000"], range(5, 20), tokenizer=hmac_tokenizer(KEY))
+    third = deliver(["T2"], range(5, 11), tokenizer=hmac_tokenizer(b"another made-up key"))
+    assert first < second and (second < third) == (merge_every > 2)
+    assert stored(spark, kept.summary).count() == 201
+    tokens = {tuple(r) for r in stored(spark, kept.tokens).collect()}
+    assert tokens == {("T1", token_value(KEY, "T1"), 20, 20), ("T2", token_value(b"another made-up key", "T2"), 11, 11)}
+    deliver(["T3"], range(3), tokenizer=hmac_tokenizer(KEY), threshold=15)
+    assert [r["tin"] for r in stored(spark, kept.release).collect()] == ["T1"]
