@@ -5,7 +5,8 @@ copies is its source's target over its source's size.  Laid end to end, the
 expected copies of a source's documents cover a line; with one random offset, a
 document is emitted once for every whole number its stretch crosses.  Documents
 lie in order of size, so the words taken differ from the target by no more than
-about the largest document.
+about the largest document.  Of several offsets, each source has the one that
+comes nearest to its target, which matters where it has few documents.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from idrelease.llm.text import words
 #: Expected copies are counted in millionths, so that sums over billions of documents stay exact.
 PARTS = 1_000_000
 
+#: Offsets tried for each source: a random one and others at even distances from it.
+TRIES = 20
+
 
 def source_targets(
     sized: DataFrame, *, weights: Sequence[int] = (5, 2, 1), share: float = 1.5, most: float = 2.0
@@ -57,6 +61,11 @@ def source_targets(
     )
 
 
+def _crossed(offset: str) -> str:
+    """SQL for the whole numbers that a document's stretch crosses."""
+    return f"((place * rate + {offset}) div {PARTS} - ((place - 1) * rate + {offset}) div {PARTS})"
+
+
 def mix_sources(
     docs: DataFrame,
     *,
@@ -87,18 +96,20 @@ def mix_sources(
     # Whole numbers keep a stretch of two copies from crossing a third boundary.
     rate = F.floor(F.try_divide("target", "source_size") * PARTS)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(PARTS))
-    crossed = F.expr(f"(place * rate + offset) div {PARTS} - ((place - 1) * rate + offset) div {PARTS}")
-    return (
+    lined = stored(
         placed.join(targets, placed["source"].eqNullSafe(targets["source"]), "left")
         .drop(targets["source"])
         .withColumns({"rate": rate, "offset": offset})
-        .select(
-            "doc_id",
-            "source",
-            "size",
-            "source_size",
-            "target",
-            F.when(F.col("size") > 0, crossed).otherwise(0).cast("long").alias("copies"),
-            *carry,
-        )
+    )
+    offsets = [f"offset + {n * PARTS // TRIES}" for n in range(TRIES)]
+    misses = [F.struct(F.abs(F.expr(f"sum(size * {_crossed(o)})") - F.max("target")), F.expr(f"max({o})").alias("offset")) for o in offsets]
+    nearest = lined.groupBy(F.col("source").alias("of")).agg(F.array_min(F.array(*misses))["offset"].alias("nearest"))
+    return lined.join(nearest, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "doc_id",
+        "source",
+        "size",
+        "source_size",
+        "target",
+        F.when(F.col("size") > 0, F.expr(_crossed("nearest"))).otherwise(0).cast("long").alias("copies"),
+        *carry,
     )

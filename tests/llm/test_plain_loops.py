@@ -103,14 +103,23 @@ def test_copies_are_the_whole_numbers_that_a_walk_crosses(spark):
     target = {s: 2 * sizes[s] if s in full else level * weight[s] for s in order}
 
     begins = spark.createDataFrame([(s,) for s in order], "source string").select("source", F.pmod(F.xxhash64(F.lit(7), "source"), F.lit(source_mix.PARTS)))
-    at = dict(map(tuple, begins.collect()))
-    for size, i, source in sorted((len(text.split()), i, source) for i, text, source in rows if text):
-        row = got.pop(i)
-        assert (row["size"], row["source_size"]) == (size, sizes[source])
-        assert row["target"] == pytest.approx(target[source])
-        ahead = at[source] + int(row["target"] / row["source_size"] * source_mix.PARTS)
-        assert row["copies"] == ahead // source_mix.PARTS - at[source] // source_mix.PARTS
-        at[source] = ahead
+    first = dict(map(tuple, begins.collect()))
+    for source in order:
+        walked = sorted((len(text.split()), i) for i, text, other in rows if text and other == source)
+        walks = []
+        for n in range(source_mix.TRIES):
+            at, copies = first[source] + n * source_mix.PARTS // source_mix.TRIES, {}
+            for size, i in walked:
+                ahead = at + int(got[i]["target"] / got[i]["source_size"] * source_mix.PARTS)
+                copies[i] = ahead // source_mix.PARTS - at // source_mix.PARTS
+                at = ahead
+            walks.append((abs(sum(size * copies[i] for size, i in walked) - got[walked[0][1]]["target"]), n, copies))
+        miss, _, copies = min(walks, key=lambda walk: walk[:2])
+        assert miss < 0.02 * target[source]
+        for size, i in walked:
+            row = got.pop(i)
+            assert (row["size"], row["source_size"], row["copies"]) == (size, sizes[source], copies[i])
+            assert row["target"] == pytest.approx(target[source])
     assert all(row["copies"] == row["size"] == 0 for row in got.values())
 
 
