@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from idrelease.session import storage_root
+from idrelease.session import STORAGE_ROOT_CONF, storage_root
 
 
 def quote_name(name: str) -> str:
@@ -64,10 +64,22 @@ def replace_table(df: DataFrame, name: str, *, root: str | None = None) -> DataF
         raise ValueError(f"{name} is a managed table; it is not replaced, to keep its files")
     path = new_version_path(spark, name, root)
     df.write.mode("errorifexists").parquet(path)
+    _require_files(spark, path, df.schema)
     _point_table(spark, name, path, df.schema)
     return spark.table(quote_name(name))
 
 
+def _require_files(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Refuse a folder without files, since Spark writes one even for no rows.
+
+    Executors that do not share the folder leave their files on their own disks.
+    """
+    if not spark.read.schema(schema).parquet(path).inputFiles():
+        raise FileNotFoundError(
+            f"no written file is in {path}; name a folder that the whole cluster shares in {STORAGE_ROOT_CONF}"
+        )
+
+
 def _columns(schema: StructType) -> list[tuple[str, str]]:
     return [(field.name, field.dataType.simpleString()) for field in schema]
 
