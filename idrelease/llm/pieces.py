@@ -63,10 +63,11 @@ class PieceModel:
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
-        """Finds every piece in a text, with its length; decoding never builds it."""
+        """Finds every piece of two characters or more in a text, with its length; decoding never builds it."""
         found = ahocorasick.Automaton()
         for piece in self.ids:
-            found.add_word(piece, (piece, len(piece)))
+            if len(piece) > 1:
+                found.add_word(piece, (piece, len(piece)))
         found.make_automaton()
         return found
 
@@ -111,7 +112,7 @@ class PieceModel:
 
     def part_ids(self, text: str) -> tuple[int, ...]:
         """The ids of a part of a text."""
-        last = ["", *text]  # of each prefix; a character that no piece ends with stands alone
+        last = ["", *text]  # of each prefix; a character that no longer piece ends with stands alone
         known, stay_apart = -1, self.stay_apart
         for end, (piece, length) in self.automaton.iter(text):  # in order of their ends
             if end != known and stay_apart(last[end + 1 - length], piece):

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from idrelease.llm import lexical_search, token_alignment
-from idrelease.llm.pieces import decode_pieces, encode_pieces
+from idrelease.llm.pieces import decode_pieces, encode_pieces, load_pieces, model_path
 
 SCHEMA = "doc_id long, text string, ids string, links int, term string, block int"
 
@@ -47,6 +47,13 @@ def test_pieces_and_their_text_match_the_library(docs, pieces):
         assert back == pieces.decode(ids)
 
 
+def test_single_characters_are_not_searched_for(pieces):
+    """A character is the last token wherever no longer piece is, so looking it up would only take time."""
+    model = load_pieces(model_path(None))
+    assert min(length for _, (_, length) in model.automaton.iter("▁the▁motion▁of▁water")) == 2
+    assert [*model.encode("the motion of water")] == pieces.encode("the motion of water")
+
+
 def test_any_ids_decode_as_in_the_library(spark, pieces):
     rng = random.Random(5)
     lists = [[rng.choice([0, 1, 2, rng.randint(3, 258), rng.randint(259, 31999)]) for _ in range(rng.randint(0, 9))] for _ in range(400)]
