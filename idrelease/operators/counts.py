@@ -23,19 +23,57 @@ def distinct_counts(
     *,
     prefix: str = "cnt_",
     records_column: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per group with the exact number of distinct non-NULL values of each column.
 
     With ``records_column`` the row also holds the number of records of the
-    group, repeats included.
+    group, repeats included.  The values are dealt out to the session's shuffle
+    partitions, or to ``tasks`` tasks.  A number that follows the number of
+    records keeps the memory of each task the same, however many there are.
     """
     keys = [by] if isinstance(by, str) else list(by)
+    if tasks:
+        return _counts_in_tasks(records, keys, columns, prefix, records_column, tasks)
     aggs = [F.count_distinct(F.col(c)).alias(prefix + c) for c in columns]
     if records_column:
         aggs.append(F.count(F.lit(1)).alias(records_column))
     return records.groupBy(*keys).agg(*aggs)
 
 
+def _counts_in_tasks(
+    records: DataFrame,
+    keys: list[str],
+    columns: Sequence[str],
+    prefix: str,
+    records_column: str | None,
+    tasks: int,
+) -> DataFrame:
+    """Each record gives a row per column, with that column's value alone; equal rows meet in one task."""
+    names = [f"_value_{i}" for i in range(len(columns))]
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("_kind"),
+                *[F.when(F.lit(i == j), F.col(c)).alias(names[j]) for j, c in enumerate(columns)],
+            )
+            for i in range(len(columns))
+        ]
+    )
+    distinct = [*keys, "_kind", *names]
+    values = (
+        records.select(*keys, F.inline(entries))
+        .repartition(tasks, *distinct)
+        .groupBy(*distinct)
+        .agg(F.count(F.lit(1)).alias("_records"))
+    )
+    aggs = [F.count(name).alias(prefix + c) for name, c in zip(names, columns)]
+    if records_column:
+        first = F.when(F.col("_kind") == 0, F.col("_records")).otherwise(0)
+        aggs.append(F.sum(first).alias(records_column))
+    return values.groupBy(*keys).agg(*aggs)
+
+
 def per_source_counts(
     tagged_records: DataFrame,
     summary: DataFrame,

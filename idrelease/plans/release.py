@@ -102,6 +102,7 @@ def summarize(records: DataFrame, spec: ReleaseSpec, *, records_column: str | No
         spec.carry,
         prefix=spec.count_prefix,
         records_column=records_column,
+        tasks=spec.count_tasks,
     )
 
 

@@ -18,6 +18,9 @@ class ReleaseSpec:
     ``keep_id=False`` leaves the raw identifier out of the stored token table;
     with ``keep_id=True`` the token table doubles as a lookup that undoes the
     pseudonym and must be kept as sensitive as the source claims.
+
+    ``count_tasks`` is the number of tasks that count distinct values; without
+    it they follow the session's shuffle partitions.
     """
 
     id_names: tuple[str, ...] = ("tax_num", "owng_prvdr_tin_num")
@@ -42,6 +45,7 @@ class ReleaseSpec:
     preview_rows: int = 10
     top_k: int = 10
     examples: int = 5
+    count_tasks: int | None = None
 
     @property
     def count_columns(self) -> tuple[str, ...]:

@@ -44,6 +44,16 @@ def test_one_pass_equals_two_pass(tagged):
     assert rows_of(one) == rows_of(two)
 
 
+def test_any_number_of_tasks_gives_the_same_counts(tagged, capsys):
+    columns = ("bene_id", "clm_id")
+    usual = distinct_counts(tagged, columns=columns, records_column="records")
+    dealt = distinct_counts(tagged, columns=columns, records_column="records", tasks=37)
+    assert dealt.dtypes == usual.dtypes
+    assert rows_of(dealt) == rows_of(usual)
+    dealt.explain()
+    assert ", 37)" in capsys.readouterr().out
+
+
 def test_one_pass_known_values(tagged):
     got = {
         (r["tin"], r["table_name"], r["column_name"]): tuple(r[3:])
