@@ -9,7 +9,7 @@ from idrelease.llm.exact_dedup import exact_duplicates
 from idrelease.llm.lexical_search import search_documents
 from idrelease.llm.line_dedup import dedup_lines
 from idrelease.llm.packing import pack_documents
-from idrelease.llm.pieces import decode_pieces, encode_pieces
+from idrelease.llm.pieces import encode_documents
 from idrelease.llm.quality_classifier import held_out, score_quality, train_quality
 from idrelease.llm.quality_rules import judge_documents
 from idrelease.llm.sharding import shard_documents
@@ -111,10 +111,9 @@ def token_alignment(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SentencePiece ids and the text they decode to, as checksums."""
-    ids = _table(spark, root, "documents").select("doc_id", encode_pieces("text").alias("ids"))
-    return ids.select(
+    return encode_documents(_table(spark, root, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

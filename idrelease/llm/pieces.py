@@ -6,38 +6,49 @@ token of every prefix.  An automaton finds all pieces that end at a place.  Of
 these the last token is the one that stays whole beside the last token of the
 prefix before it, which is a test of two pieces alone.  The ids are then read
 off from the end of the text backwards.
+
+No piece reaches across the borders of words, so texts are cut there.  Of many
+texts, each different word is encoded once, and its ids are copied to its places.
 """
 
 from __future__ import annotations
 
 import codecs
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from itertools import chain, pairwise
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 #: What stands for a space inside pieces.
 SPACE = "▁"
 
-#: Parts of a text that no piece reaches across: letters or other characters with the spaces
-#: before them, or a line feed.  One piece joins ² and a full stop, so ² is no letter here.
-PART = re.compile(rf"{SPACE}*(?:[^\W\d_²]+|(?:(?![{SPACE}\n])[\W\d_²])+)|{SPACE}+|\n")
+#: Kinds of characters.  A part of a text is a run of letters or of others with the spaces before it, or one line feed.
+OTHER, LETTER, BLANK, FEED = range(4)
 
-#: Longest part whose ids are remembered, and how many parts and pairs of pieces are.
-SHORT, PARTS, PAIRS = 40, 1 << 18, 1 << 18
+#: Texts that are cut into parts at a time, different parts that are encoded at a time, and pairs of pieces that are remembered.
+TEXTS, PARTS, PAIRS = 256, 1 << 14, 1 << 18
 
 # A byte that is no part of a character becomes one replacement character.
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
+def borders(text: str, kinds: np.ndarray) -> np.ndarray:
+    """Whether a part begins, for each character of ``text``."""
+    own = kinds[np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), len(kinds) - 1)]
+    before, after = own[:-1], own[1:]
+    begins = np.ones(len(own), bool)
+    begins[1:] = (before != after) & (before != BLANK) | (before == FEED) | (after == FEED)
+    return begins
+
+
 class PieceModel:
     """The merges of a SentencePiece model with byte fallback."""
 
@@ -56,10 +67,8 @@ class PieceModel:
         self.surface[model.unk_id()] = " ⁇ ".encode()
         self.controls = {i for i in range(len(pieces)) if model.is_control(i)}
         self.spaced = {i for i in plain if pieces[i].startswith(SPACE)}
-        self.parts = PART.findall if all(PART.fullmatch(pieces[i]) for i in plain) else lambda text: [text]
         self.halves = lru_cache(None)(self._halves)  # one entry for each piece at most
         self.stay_apart = lru_cache(PAIRS)(self._stay_apart)
-        self.remembered = lru_cache(PARTS)(self.part_ids)
 
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
@@ -71,6 +80,16 @@ class PieceModel:
         found.make_automaton()
         return found
 
+    @cached_property
+    def kinds(self) -> np.ndarray:
+        """The kind of each character up to U+FFFF, which stands for all above; one kind only if a piece reaches across parts."""
+        kinds = np.fromiter((LETTER if chr(i).isalpha() else OTHER for i in range(1 << 16)), np.uint8)
+        kinds[[ord(SPACE), ord("\n")]] = BLANK, FEED
+        pieces = [*self.ids]
+        inside = np.ones(sum(map(len, pieces)), bool)
+        inside[np.cumsum([0, *map(len, pieces[:-1])])] = False
+        return kinds * (not (borders("".join(pieces), kinds) & inside).any())
+
     def merged(self, text: str) -> list[str]:
         """A short text's pieces by the rule itself: the best pair is merged, the leftmost of equal ones, until none is left."""
         pieces, rank = list(text), self.rank
@@ -123,10 +142,36 @@ class PieceModel:
             end -= len(last[end])
         return tuple(chain.from_iterable(reversed(found)))
 
-    def encode(self, text: str) -> Iterator[int]:
+    def cut(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The parts of all texts in a row, and how many there are up to each text's end."""
+        texts = [*map(self.normalize, texts)]
+        joined, ends = "".join(texts), np.cumsum([*map(len, texts)], dtype=np.int64)
+        begins = borders(joined, self.kinds)
+        begins[ends[ends < len(joined)]] = True
+        begins, data = np.flatnonzero(begins), joined.encode()
+        places = np.flatnonzero(np.frombuffer(data, np.int8) >= -64)  # of each character's first byte
+        buffers = [None, pa.py_buffer(np.append(places[begins], len(data))), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.large_string(), len(begins), buffers).dictionary_encode(), np.searchsorted(begins, ends)
+
+    def encode_all(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of all texts, some texts at a time; none for null."""
+        slices = (texts[i : i + TEXTS] for i in range(0, len(texts) or 1, TEXTS))
+        cut, upto = zip(*(self.cut(some.fill_null("").to_pylist()) for some in slices))
+        cut = pa.chunked_array(cut).unify_dictionaries().chunks
+        parts, ids, bounds = cut[0].dictionary, array("i"), array("q", [0])
+        for i in range(0, len(parts), PARTS):
+            for part in parts[i : i + PARTS].to_pylist():
+                ids.extend(self.part_ids(part))
+                bounds.append(len(ids))
+        known = pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), pa.array(ids, pa.int32()))
+        for chunk, places in zip(cut, upto):
+            found = known.take(chunk.indices)
+            ends = found.offsets.to_numpy()[np.append(0, places)]
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.flatten())
+
+    def encode(self, text: str) -> list[int]:
         """The ids of a whole text."""
-        parts = self.parts(self.normalize(text))
-        return chain.from_iterable(self.remembered(p) if len(p) <= SHORT else self.part_ids(p) for p in parts)
+        return next(self.encode_all(pa.array([text], pa.string())))[0].as_py()
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; the space that encoding puts before a text is taken off again."""
@@ -134,6 +179,10 @@ class PieceModel:
         first = next((i for i in ids if i not in self.controls), None)
         return text[1:] if first in self.spaced else text
 
+    def decode_all(self, lists: pa.ListArray) -> pa.StringArray:
+        """The texts of many lists of ids; null for null."""
+        return pa.array([self.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists], pa.string())
+
 
 @lru_cache(4)
 def load_pieces(path: str) -> PieceModel:
@@ -155,11 +204,7 @@ def encode_pieces(text: Column | str, path: str | None = None) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        model, ids, ends = load_pieces(path), array("i"), array("i", [0])
-        for text in texts:
-            ids.extend(model.encode(text.as_py() or ""))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        return pa.concat_arrays(load_pieces(path).encode_all(texts))
 
     # Else the planner would encode anew for every use of the ids.
     return encoded.asNondeterministic()(text)
@@ -171,7 +216,26 @@ def decode_pieces(ids: Column | str, path: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        model = load_pieces(path)
-        return pa.array([None if ids is None else model.decode(ids) for ids in (x.as_py() for x in lists)], pa.string())
+        return load_pieces(path).decode_all(lists)
 
     return decoded(ids)
+
+
+def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """``(doc_id, ids, decoded)``: every document's ids as by :func:`encode_pieces`, and the text that they decode to.
+
+    One worker does both and hands on some documents at a time, so this takes less memory than the two columns do.
+    """
+    path = model_path(path)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load_pieces(path)
+        for batch in batches:
+            first = 0
+            for ids in model.encode_all(batch["text"]):
+                columns = [batch["doc_id"][first : first + len(ids)], ids, model.decode_all(ids)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"])
+                first += len(ids)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, ids array<int>, decoded string")

@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -68,18 +69,17 @@ class Aligner:
         # What is written for an id within its side of a group, at the side's end, and at the group's end.
         self.written = [f"{i}{mark}" for mark in ",|;" for i in range(max(len(self.size_a), len(self.size_b)))]
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a text by both vocabularies; none where their bytes aren't a space and the text."""
+    def encode(self, text: str | None, ids_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text by both vocabularies, given the second's; none where their bytes aren't a space and the text."""
         none = np.empty(0, np.int64)
         if not text:
             return none, none
         spaced = " " + text
         ids_a = self.encoding.encode_to_numpy(spaced, allowed_special=set(), disallowed_special=())
-        ids_b = [*self.pieces.encode(text)]
         whole = spaced.encode()
-        if b"".join(map(self.pieces.surface.__getitem__, ids_b)) != whole or self.encoding.decode_bytes(ids_a.tolist()) != whole:
+        if b"".join(map(self.pieces.surface.__getitem__, ids_b.tolist())) != whole or self.encoding.decode_bytes(ids_a.tolist()) != whole:
             return none, none
-        return ids_a.astype(np.int64), np.array(ids_b, np.int64)
+        return ids_a.astype(np.int64), ids_b.astype(np.int64)
 
     def align(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> list[list]:
         """Per text: number of tokens on both sides, of groups and of links; the groups in writing; distinct links and how often each occurs.
@@ -146,8 +146,9 @@ def align_documents(docs: DataFrame, ranks_path: str | None = None, pieces_path:
         names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links", "times"]
         for batch in batches:
             waiting, tokens, first = [], 0, 0
-            for row, text in enumerate(batch["text"], 1):
-                waiting.append(aligner.encode(text.as_py()))
+            ids_b = chain.from_iterable(aligner.pieces.encode_all(batch["text"]))
+            for row, (text, own_b) in enumerate(zip(batch["text"], ids_b), 1):
+                waiting.append(aligner.encode(text.as_py(), own_b.values.to_numpy()))
                 tokens += len(waiting[-1][0])
                 if tokens >= TOKENS or row == len(batch):
                     columns = [pa.array(column, kind) for column, kind in zip(aligner.align(waiting), kinds)]

@@ -10,13 +10,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from idrelease.llm import lexical_search, token_alignment
-from idrelease.llm.pieces import decode_pieces, encode_pieces, load_pieces, model_path
+from idrelease.llm.pieces import decode_pieces, encode_documents, encode_pieces, load_pieces, model_path
 
 SCHEMA = "doc_id long, text string, ids string, links int, term string, block int"
 
@@ -54,6 +55,24 @@ def test_single_characters_are_not_searched_for(pieces):
     assert [*model.encode("the motion of water")] == pieces.encode("the motion of water")
 
 
+def test_documents_keep_their_ids_and_texts(docs, pieces):
+    rows = encode_documents(docs.coalesce(1)).join(docs.select("doc_id", "text"), "doc_id").collect()
+    assert len(rows) == len(made_up_texts())
+    for r in rows:
+        assert r["ids"] == pieces.encode(r["text"] or "")
+        assert r["decoded"] == pieces.decode(r["ids"])
+
+
+def test_a_word_of_many_texts_is_encoded_once(pieces, monkeypatch):
+    model, seen = load_pieces(model_path(None)), []
+    part_ids = model.part_ids
+    monkeypatch.setattr(model, "part_ids", lambda part: seen.append(part) or part_ids(part))
+    texts = made_up_texts() * 2
+    found = [ids for some in model.encode_all(pa.array(texts)) for ids in some.to_pylist()]
+    assert found == pieces.encode([text or "" for text in texts])
+    assert len(seen) == len({*seen})
+
+
 def test_any_ids_decode_as_in_the_library(spark, pieces):
     rng = random.Random(5)
     lists = [[rng.choice([0, 1, 2, rng.randint(3, 258), rng.randint(259, 31999)]) for _ in range(rng.randint(0, 9))] for _ in range(400)]
