@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -30,8 +30,9 @@ WORDS = 20
 #: Lines in a window of fewer words.
 LINES = 3
 
-#: Where a sentence ends within a line.
-END = re.compile(r"[.!?][ \t]+|[。！？]+")
+#: Where a sentence ends within a line: a stop and blanks, or full-width stops.  As it begins with one set of
+#: characters, the search skips all others fast.
+END = re.compile(r"[.!?。！？](?:(?<=[.!?])[ \t]+|(?<=[。！？])[。！？]*)")
 
 #: What is not compared around a sentence.
 BLANK = " \t\n\v\f\r"
@@ -65,14 +66,17 @@ def windows(text: str) -> list[tuple[int, int, bytes]]:
     sums = [0, *accumulate(len(sentence.split()) or 1 for sentence in filled)]
     spans = {(i, bisect_left(sums, sums[i] + WORDS)) for i in range(bisect_right(sums, sums[-1] - WORDS))}
     spans |= {(bisect_right(sums, sums[i] - WORDS) - 1, i) for i in range(bisect_left(sums, WORDS), total + 1)}
-    named = [(i, j, "") for i, j in spans]
+    named = [(i, j, b"") for i, j in spans]
     if len(begins) >= LINES:
         short = zip(begins, [*begins[LINES:], total])
-        named += [(i, j, "lines\n") for i, j in short if sums[j] - sums[i] < WORDS]
+        named += [(i, j, b"lines\n") for i, j in short if sums[j] - sums[i] < WORDS]
     elif 0 < sums[-1] < WORDS:
-        named.append((0, total, "text\n"))
-    name = xxhash.xxh3_128_digest
-    return [(numbers[i], numbers[j - 1] + 1, name(kind + "\n".join(filled[i:j]))) for i, j, kind in named]
+        named.append((0, total, b"text\n"))
+    # Written in bytes once, as neighbouring windows share most of their sentences.
+    written = [sentence.encode() for sentence in filled]
+    begin = [0, *accumulate(len(sentence) + 1 for sentence in written)]
+    whole, name = b"\n".join(written), xxhash.xxh3_128_digest
+    return [(numbers[i], numbers[j - 1] + 1, name(kind + whole[begin[i] : begin[j] - 1])) for i, j, kind in named]
 
 
 def _windows(docs: DataFrame) -> DataFrame:
@@ -131,10 +135,8 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
     )
 
 
-def without(text: str | None, covered: list | None) -> tuple[str, int] | None:
+def without(text: str, covered: Iterable[tuple[int, int]]) -> tuple[str, int]:
     """``text`` without the covered ranges of sentences, and how many lines lost any."""
-    if text is None:
-        return None
     gone = {i for start, stop in covered for i in range(start, stop)}
     kept, touched, number = [], 0, 0
     for line in sentences(text):
@@ -146,6 +148,17 @@ def without(text: str | None, covered: list | None) -> tuple[str, int] | None:
     return "\n".join(kept), touched
 
 
+def shortened(texts: pa.Array, covered: pa.Array) -> pa.Array:
+    """:func:`without` for many texts; nulls for null."""
+    starts, stops = (part.to_pylist() for part in covered.flatten().flatten())
+    found, end = [], 0
+    for text, ranges in zip(texts, covered.value_lengths().fill_null(0).to_pylist()):
+        begin, end = end, end + ranges
+        found.append(without(text.as_py(), zip(starts[begin:end], stops[begin:end])) if text.is_valid else (None, None))
+    kept, lines = zip(*found) if found else ((), ())
+    return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(lines, pa.int64())], ["text", "lines"])
+
+
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_lines`` (long).
 
@@ -163,11 +176,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     doc, version, covered, cut = free_names(docs, "doc", "version", "covered", "cut")
     cuts = repeated_sentences(docs).toDF(doc, version, covered)
     same = docs["doc_id"].eqNullSafe(F.col(doc)) & (F.xxhash64(docs["text"]) == F.col(version))
-    shortened = F.udf(without, "text string, lines long", useArrow=True)
+    shorten = F.arrow_udf(shortened, "text string, lines long")
     return (
         # The cuts grow with the corpus, so they are never broadcast.
         docs.join(cuts.hint("merge"), same, "left")
-        .withColumn(cut, shortened(F.when(F.col(covered).isNotNull(), F.col("text")), F.col(covered)))
+        .withColumn(cut, shorten(F.when(F.col(covered).isNotNull(), F.col("text")), F.col(covered)))
         .withColumn("text", F.when(F.col(covered).isNull(), F.col("text")).otherwise(F.col(f"{cut}.text")))
         .select(*docs.columns, F.coalesce(F.col(f"{cut}.lines"), F.lit(0)).cast("long").alias("removed_lines"))
     )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict, deque
 from math import comb
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +84,19 @@ def test_repeated_windows_of_random_texts_are_cut(spark, longest):
     assert 20 < sum(want[i] != texts[i] for i in texts) < 150
 
 
+def test_many_texts_are_shortened_as_one_by_one():
+    """Made-up sentences with all kinds of stops; nulls stay null."""
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("ab.!? \t。！？\n", k=30)) for _ in range(500)]
+    for text in texts:
+        plain = [re.findall(r".*?(?:[.!?][ \t]+|[。！？]+|$)", line) for line in text.split("\n")]
+        assert line_dedup.sentences(text) == [[*filter(None, line)] for line in plain]
+    ranges = [[(i, i + rng.randint(1, 3)) for i in rng.sample(range(9), rng.randint(0, 4))] for _ in texts]
+    spans = pa.array([*ranges, None], pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
+    got = [tuple(r.values()) for r in line_dedup.shortened(pa.array([*texts, None]), spans).to_pylist()]
+    assert got == [*map(line_dedup.without, texts, ranges), (None, None)]
+
+
 def test_copies_are_the_whole_numbers_that_a_walk_crosses(spark):
     rng = random.Random(5)
     sources = [None, "a", "b", "c", "d", "é"]
