@@ -176,7 +176,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     doc, version, covered, cut = free_names(docs, "doc", "version", "covered", "cut")
     cuts = repeated_sentences(docs).toDF(doc, version, covered)
     same = docs["doc_id"].eqNullSafe(F.col(doc)) & (F.xxhash64(docs["text"]) == F.col(version))
-    shorten = F.arrow_udf(shortened, "text string, lines long")
+    # Else a filter on the result would be pushed below it, and every text cut a second time for that.
+    shorten = F.arrow_udf(shortened, "text string, lines long").asNondeterministic()
     return (
         # The cuts grow with the corpus, so they are never broadcast.
         docs.join(cuts.hint("merge"), same, "left")

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,9 +72,10 @@ def follow_leader(documents: list[tuple[np.ndarray, int]], settings: Leader = Le
         over = np.maximum(np.abs(pull[index]) - settings.sparse, 0) * np.sign(pull[index])
         return -over / ((settings.smooth + np.sqrt(seen[index])) / settings.step + settings.ridge)
 
-    prepared = [(*_values(grams), label) for grams, label in documents]
     for _ in range(settings.rounds):
-        for index, value, label in prepared:
+        for grams, label in documents:
+            # Made anew in each round, as the values of all documents take several times the memory of their n-grams.
+            index, value = _values(grams)
             now = weights(index)
             slope = (1 / (1 + np.exp(-now @ value)) - label) * value
             grown = seen[index] + slope**2
@@ -108,7 +108,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE, s
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = [
-            (np.frombuffer(grams.as_py(), np.int32), quality)
+            (np.frombuffer(grams.as_buffer(), np.int32), quality)
             for batch in batches
             for grams, quality in zip(batch["grams"], batch["quality"].to_pylist())
         ]
@@ -137,11 +137,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE, s
 def score_quality(text: str, weights: np.ndarray) -> Column:
     """The score of the column ``text``, 0 to 1, higher where label 1 is likelier; null counts as empty."""
 
-    def scores(texts: pd.Series) -> pd.Series:
+    def scores(texts: pa.Array) -> pa.Array:
         totals = []
         for one in texts:
-            index, value = _values(ngrams(one))
+            index, value = _values(ngrams(one.as_py()))
             totals.append(weights[index] @ value)
-        return pd.Series(1 / (1 + np.exp(-np.array(totals, float))))
+        return pa.array(1 / (1 + np.exp(-np.array(totals, float))))
 
-    return F.pandas_udf(scores, "double")(F.col(text))
+    return F.arrow_udf(scores, "double")(F.col(text))

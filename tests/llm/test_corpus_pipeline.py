@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from idrelease.llm.source_mix import mix_sources
 from idrelease.llm.storage import stored
@@ -23,6 +25,15 @@ def test_every_stage_hands_on_documents(spark):
     assert packed.where("start = 0").count() == docs.count()
 
 
+def test_repeated_lines_are_cut_once_for_the_filter_and_the_result(spark):
+    passage = " ".join(f"word{i}" for i in range(30)) + "."
+    docs = spark.createDataFrame([(1, passage), (2, passage), (3, f"{passage}\nIts own line.")], "doc_id long, text string")
+    cut = corpus_pipeline.cut_repeated_lines(spark, docs.withColumn("n_chars", F.length("text").cast("long")), "")
+    assert {r["doc_id"]: r["text"] for r in cut.collect()} == {1: passage, 3: "Its own line."}
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_mix_repeats_each_row_by_its_own_count(spark):
     # Made-up texts of sizes that tell them apart, most without an id or with one that others have.
     rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, "w " * (i + 1), f"s{i % 2}") for i in range(60)]
